@@ -73,9 +73,10 @@ READING_FIELDS: list[tuple[str, str, T.DataType]] = [
 ]
 
 # The historical documents carry hourly precipitation instead of the
-# running total; every other field is read the same way.
+# running total, and any JSON number counts as a number there (integer
+# columns included); every other field is read the same way.
 HISTORY_READING_FIELDS = [
-    ("precip_hrly", col, t) if raw == "precip_total" else (raw, col, t)
+    ("precip_hrly" if raw == "precip_total" else raw, col, T.DoubleType() if isinstance(t, T.IntegerType) else t)
     for raw, col, t in READING_FIELDS
 ]
 
