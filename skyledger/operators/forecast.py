@@ -18,7 +18,7 @@ Features of a day ``d`` (days since the station's first day), with
      sin(2 pi n d / 7),      cos(...) for n = 1..3]
 
 Seasonal terms are switched off (zero coefficients) for short histories:
-yearly needs two years of data, weekly two weeks.
+yearly needs one full year of history, weekly two weeks.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ INTERVAL_Z = 1.2815515655446004  # standard normal quantile 0.9: 80% interval
 CHANGEPOINT_PENALTY = 100.0
 OTHER_PENALTY = 0.01
 HORIZON_DAYS = 7
+# History needed before a seasonal term is fitted: one full year, two weeks.
+YEARLY_MIN_DAYS = 365
+WEEKLY_MIN_DAYS = 14
 
 MODEL_SCHEMA = T.StructType(
     [
@@ -94,8 +97,8 @@ def fit_one(station_id: str, ds: pd.Series, y: pd.Series) -> dict | None:
         cps = d[idx] / span
     else:
         cps = np.array([])
-    yearly = d[-1] >= 730
-    weekly = d[-1] >= 14
+    yearly = d[-1] >= YEARLY_MIN_DAYS
+    weekly = d[-1] >= WEEKLY_MIN_DAYS
     X = design(d, span, cps)
     y_mean = float(yv.mean())
     y_scale = float(yv.std()) or 1.0
