@@ -33,6 +33,13 @@ def _object_text(body: Column) -> Column:
     return stripped.startswith("{") & stripped.endswith("}")
 
 
+def is_object(value: Column) -> Column:
+    """A variant holds a JSON object: only objects cast to a struct (the
+    probe field is absent from real records, and a variant field accepts
+    any value)."""
+    return F.try_variant_get(value, "$", "struct<__object_probe__:variant>").isNotNull()
+
+
 def observations_variant(parsed: Column) -> Column:
     return F.try_variant_get(parsed, "$.observations", "array<variant>")
 
@@ -44,7 +51,7 @@ def rejection_reason(body: Column) -> Column:
     parsed = F.try_parse_json(body)
     node = F.try_variant_get(parsed, "$.observations", "variant")
     arr = observations_variant(parsed)
-    non_object = F.exists(arr, lambda e: ~F.schema_of_variant(e).startswith("OBJECT"))
+    non_object = F.exists(arr, lambda e: ~is_object(e))
     return (
         F.when(parsed.isNull() | ~_object_text(body), F.lit(MALFORMED))
         .when(node.isNull() | F.is_variant_null(node), F.lit(MISSING))

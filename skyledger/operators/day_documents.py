@@ -10,6 +10,8 @@ document is parsed where it is read, its readings are summarised per
 document (all readings of a document sit in one task, so the partial
 aggregate already reduces them to one row), and only those per-document
 summaries are shuffled to pick the current landing of each station-day.
+A station-day that lands many times (the busy station lands all day)
+only adds small summary rows to that shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from skyledger.functions.documents import (
     reading_columns,
     rejection_reason,
 )
-from skyledger.schemas import READING_COLUMNS, ROLLUP_COLUMNS
+from skyledger.schemas import READING_COLUMNS, READING_FIELDS, ROLLUP_COLUMNS
 
 DOC_KEYS = ["station_id", "req_date"]
 META = ["doc_id", "station_id", "req_date", "landed_at"]
@@ -111,47 +113,109 @@ def _round_int(x: Column) -> Column:
     return F.round(x, 0).cast("int")
 
 
-def document_summaries(readings_df: DataFrame) -> DataFrame:
-    """One row per landing: the daily formulas applied to its readings."""
-    first_key = F.struct(
-        F.col("observed_at").isNull(), F.col("observed_at"), F.col("obs_seq")
+LABEL_COLUMNS = ["forecast_desc", "wind_direction_cardinal", "uv"]
+
+
+def record_labels(records: Column) -> list[Column]:
+    """The label formulas, computed on a document's record array in the
+    row that holds it: description and wind label of the earliest reading
+    (NULL times last, then array position), and the greatest UV label by
+    code points."""
+    earliest = F.array_min(
+        F.transform(
+            records,
+            lambda r, i: F.named_struct(
+                F.lit("late"),
+                r.getField("valid_time_gmt").isNull(),
+                F.lit("t"),
+                r.getField("valid_time_gmt"),
+                F.lit("i"),
+                i,
+                F.lit("wx"),
+                r.getField("wx_phrase"),
+                F.lit("wd"),
+                r.getField("wdir_cardinal"),
+            ),
+        )
     )
-    first_labels = F.min_by(F.struct("forecast_desc", "wind_direction_cardinal"), first_key)
-    aggs = [
-        _round_int(F.avg(_dec("temperature"))).alias("temperature"),
-        first_labels.getField("forecast_desc").alias("forecast_desc"),
-        _round_double(F.avg(_zero("dew_point")), 2).alias("dew_point"),
-        _round_double(F.avg(_zero("heat_index")), 2).alias("heat_index"),
-        _round_double(F.avg(_zero("relative_humidity")), 2).alias("relative_humidity"),
-        _round_double(F.avg(_zero("pressure")), 2).alias("pressure"),
-        _round_double(F.avg(_zero("visibility")), 2).alias("visibility"),
-        _round_double(F.avg(_zero("wind_chill")), 2).alias("wind_chill"),
-        F.max("wind_direction").alias("wind_direction"),
-        first_labels.getField("wind_direction_cardinal").alias("wind_direction_cardinal"),
-        _round_double(F.max(_zero("gust")), 2).alias("gust"),
-        _round_double(F.avg(_zero("wind_speed")), 2).alias("wind_speed"),
-        _round_double(F.sum(_zero("total_precipitation")), 2).alias("total_precipitation"),
-        _round_double(F.sum(_zero("total_snow")), 2).alias("total_snow"),
-        F.max("uv").alias("uv"),
-        _round_double(F.max(_zero("uv_index")), 2).alias("uv_index"),
-        _round_int(F.avg(_zero("feels_like"))).alias("feels_like"),
+    return [
+        earliest.getField("wx").alias("forecast_desc"),
+        earliest.getField("wd").alias("wind_direction_cardinal"),
+        F.array_max(F.transform(records, lambda r: r.getField("uv_desc"))).alias("uv"),
     ]
-    return readings_df.groupBy("station_id", "date", "doc_id", "landed_at").agg(*aggs)
+
+
+NUMERIC_AGGS = [
+    ("temperature", lambda: _round_int(F.avg(_dec("temperature")))),
+    ("dew_point", lambda: _round_double(F.avg(_zero("dew_point")), 2)),
+    ("heat_index", lambda: _round_double(F.avg(_zero("heat_index")), 2)),
+    ("relative_humidity", lambda: _round_double(F.avg(_zero("relative_humidity")), 2)),
+    ("pressure", lambda: _round_double(F.avg(_zero("pressure")), 2)),
+    ("visibility", lambda: _round_double(F.avg(_zero("visibility")), 2)),
+    ("wind_chill", lambda: _round_double(F.avg(_zero("wind_chill")), 2)),
+    ("wind_direction", lambda: F.max("wind_direction")),
+    ("gust", lambda: _round_double(F.max(_zero("gust")), 2)),
+    ("wind_speed", lambda: _round_double(F.avg(_zero("wind_speed")), 2)),
+    ("total_precipitation", lambda: _round_double(F.sum(_zero("total_precipitation")), 2)),
+    ("total_snow", lambda: _round_double(F.sum(_zero("total_snow")), 2)),
+    ("uv_index", lambda: _round_double(F.max(_zero("uv_index")), 2)),
+    ("feels_like", lambda: _round_int(F.avg(_zero("feels_like")))),
+]
+
+NUMERIC_READINGS = [(raw, col, t) for raw, col, t in READING_FIELDS if col not in LABEL_COLUMNS]
+
+
+def document_pass(docs: DataFrame) -> DataFrame:
+    """One pass over the landings: every valid landing becomes its daily
+    summary, every invalid one keeps its ``reason`` and body.
+
+    The labels are computed on the record array of each row; the numeric
+    formulas aggregate the exploded readings of each landing.  Every
+    aggregation buffer is numeric, so Spark plans a hash aggregate whose
+    map side already reduces a landing to one row (its readings never leave
+    the task that parsed them).  The result has one small row per landing,
+    so a job can write its quarantine and pick current landings from it
+    without parsing the bodies twice."""
+    checked = with_validity(docs)
+    valid = F.col("reason").isNull()
+    staged = checked.select(
+        *META,
+        "path",
+        "reason",
+        F.when(~valid, F.col("body")).alias("body"),
+        F.when(valid, day_records(F.col("body"))).alias("_recs"),
+    )
+    keyed = staged.select(
+        "*", parse_compact(F.col("req_date")).alias("date"), *record_labels(F.col("_recs"))
+    )
+    exploded = keyed.select(
+        "station_id", "date", "doc_id", "landed_at", "req_date", "path", "reason", "body", *LABEL_COLUMNS,
+        F.explode_outer("_recs").alias("_r"),
+    ).select(
+        "*", *[F.col("_r").getField(raw).cast(t).alias(col) for raw, col, t in NUMERIC_READINGS]
+    ).drop("_r")
+    keys = ["station_id", "date", "doc_id", "landed_at", "req_date", "path", "reason", "body", *LABEL_COLUMNS]
+    summary = exploded.groupBy(*keys).agg(*[fn().alias(col) for col, fn in NUMERIC_AGGS])
+    return summary.select(*keys[:8], *[c for c in ROLLUP_COLUMNS if c not in ("station_id", "date")])
 
 
 def pick_current(summaries: DataFrame) -> DataFrame:
-    """The summary of each station-day's current landing."""
-    measures = [c for c in ROLLUP_COLUMNS if c not in ("station_id", "date")]
-    best = F.max_by(F.struct(*measures), F.struct("landed_at", "doc_id")).alias("_best")
-    return summaries.groupBy("station_id", "date").agg(best).select(
-        "station_id", "date", *[F.col("_best").getField(m).alias(m) for m in measures]
+    """The summary of each station-day's current landing (latest
+    ``landed_at``, then larger ``doc_id``)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("station_id", "date").orderBy(F.col("landed_at").desc(), F.col("doc_id").desc())
+    return (
+        summaries.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select(*ROLLUP_COLUMNS)
     )
 
 
 def daily_rollup(docs: DataFrame) -> DataFrame:
     """Landed documents -> one daily summary row per station-day, from its
     current landing."""
-    return pick_current(document_summaries(readings(with_validity(docs))))
+    return pick_current(document_pass(docs).where(F.col("reason").isNull()))
 
 
 def kept_landings(checked: DataFrame) -> DataFrame:

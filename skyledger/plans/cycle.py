@@ -50,13 +50,15 @@ def refresh_export(spark: SparkSession, table: DataFrame, path: str) -> None:
 def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     out = out_dir or fresh_run_dir(spark, "daily_refresh")
     day = resolve_as_of(spark, as_of)
-    checked = dd.with_validity(day_docs(spark, tables_dir))
+    checkpoint_root(spark)
+    per_doc = dd.document_pass(day_docs(spark, tables_dir)).checkpoint(eager=True)
     sink.write_quarantine(
-        checked.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "req_date", "path", "reason"),
+        per_doc.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "req_date", "path", "reason"),
         os.path.join(out, "quarantine"),
     )
-    land(spark, dd.kept_landings(checked), os.path.join(out, "landing"))
-    rolled = dd.pick_current(dd.document_summaries(dd.readings(checked)))
+    # Landing writes the kept bodies, so it reads them once more.
+    land(spark, dd.kept_landings(dd.with_validity(day_docs(spark, tables_dir))), os.path.join(out, "landing"))
+    rolled = dd.pick_current(per_doc.where(F.col("reason").isNull()))
     stored = widen(daily_view(daily_files(spark, tables_dir)))
     table_path = os.path.join(out, "daily")
     daily_table.upsert(spark, prefer(rolled, stored, "rollup", "stored"), table_path)

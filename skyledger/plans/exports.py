@@ -17,6 +17,7 @@ from skyledger.sinks import csv as csv_sink
 from skyledger.sinks import relational
 from skyledger.sinks import tables as sink
 from skyledger.sources.tables import daily_files, day_docs, extract_rows, snapshots
+from skyledger.sinks.tables import clustered
 
 EXPORT_COLUMNS = ["station_id", *ex.CELL_COLUMNS]
 
@@ -113,7 +114,7 @@ def write_document_csvs(rows: DataFrame, path: str) -> None:
         F.col("line").alias("value"),
     )
     (
-        lines.repartition("station", "file")
+        lines.transform(clustered("station", "file"))
         .sortWithinPartitions("station", "file", "line_no")
         .select("station", "file", "value")
         .write.mode("overwrite")
@@ -134,7 +135,7 @@ def load_snapshots(spark: SparkSession, snaps: DataFrame, out: str, target=None)
             F.regexp_extract("file_key", r"([^/]+)$", 1).alias("file"),
             F.to_json(F.struct(*[c for c in snaps.columns])).alias("value"),
         )
-        .repartition("station", "file")
+        .transform(clustered("station", "file"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("station", "file")

@@ -12,6 +12,7 @@ from skyledger.operators.daily_view import daily_view
 from skyledger.operators.series import series_all
 from skyledger.settings import fresh_run_dir, resolve_as_of
 from skyledger.sources.tables import daily_files
+from skyledger.sinks.tables import clustered
 
 FORECAST_SCHEMA = "station_id string, ds date, yhat double, yhat_lower double, yhat_upper double, run_date date"
 
@@ -38,7 +39,7 @@ def publish_forecast(spark: SparkSession, rows: DataFrame, out: str) -> DataFram
     path = os.path.join(out, "forecast")
     (
         rows.withColumn("date", F.col("run_date"))
-        .repartition("date")
+        .transform(clustered("date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")

@@ -11,7 +11,7 @@ from skyledger.operators import day_documents as dd
 from skyledger.operators import history
 from skyledger.operators.merge import prefer
 from skyledger.schemas import ROLLUP_COLUMNS
-from skyledger.settings import fresh_run_dir
+from skyledger.settings import checkpoint_root, fresh_run_dir
 from skyledger.sinks import daily_table
 from skyledger.sinks import tables as sink
 from skyledger.sources.tables import day_docs, month_docs
@@ -49,12 +49,13 @@ def rebuild_daily_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or fresh_run_dir(spark, "rebuild_daily_table")
     months = month_docs(spark, tables_dir)
     _report_unparseable(months, os.path.join(out, "rejected_months"))
-    checked = dd.with_validity(day_docs(spark, tables_dir))
+    checkpoint_root(spark)
+    per_doc = dd.document_pass(day_docs(spark, tables_dir)).checkpoint(eager=True)
     sink.write_quarantine(
-        checked.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "req_date", "path", "reason"),
+        per_doc.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "req_date", "path", "reason"),
         os.path.join(out, "rejected_days"),
     )
-    daily = dd.pick_current(dd.document_summaries(dd.readings(checked)))
+    daily = dd.pick_current(per_doc.where(F.col("reason").isNull()))
     combined = prefer(daily, history.historical_rollup(months), "daily", "historical")
     table = os.path.join(out, "daily")
     daily_table.replace(combined, table)

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from skyledger.operators import day_documents as dd
 from skyledger.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from skyledger.settings import checkpoint_root, fresh_run_dir
+from skyledger.sinks import daily_table
 from skyledger.sinks import tables as sink
 from skyledger.sinks.storage import table_exists
 from skyledger.sources.tables import day_docs
+from skyledger.sinks.tables import clustered
 
 
-MANIFEST_SCHEMA = "station_id string, doc_id bigint, landed_at timestamp, source string, n_records int, date date"
+MANIFEST_SCHEMA = "station_id string, date date, doc_id bigint, landed_at timestamp, source string, n_records int, month string"
 
 
 def _out(spark, out_dir, job):
@@ -79,24 +81,24 @@ def land(spark: SparkSession, kept: DataFrame, out: str) -> DataFrame:
     kept = kept.checkpoint(eager=True)
     (
         kept.select(F.date_format("date", "yyyyMMdd").alias("date"), "station_id", "body")
-        .repartition("date", "station_id")
+        .transform(clustered("date", "station_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "station_id")
         .text(raw_path)
     )
-    manifest = dd.landing_manifest(kept)
+    manifest = daily_table.with_month(dd.landing_manifest(kept))
     if table_exists(spark, manifest_path):
-        touched = manifest.select("date").distinct()
+        touched = manifest.select("month").distinct()
         held_rows = (
-            spark.read.parquet(manifest_path)
-            .join(touched, "date", "left_semi")
+            spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+            .join(touched, "month", "left_semi")
             .join(manifest.select(*keys), keys, "left_anti")
         )
         merged = held_rows.unionByName(manifest).checkpoint(eager=True)
-        sink.overwrite_partitions(merged, manifest_path, ["date"])
+        sink.overwrite_partitions(merged, manifest_path, ["month"])
     else:
-        sink.overwrite_partitions(manifest, manifest_path, ["date"])
+        sink.overwrite_partitions(manifest, manifest_path, ["month"])
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).select(
         "station_id", "date", "doc_id", "landed_at", "source", "n_records"
     )
@@ -112,9 +114,14 @@ def daily_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     append the station-days the daily table (``<out>/daily``) lacks;
     invalid documents go to ``<out>/quarantine``.  A rerun adds nothing."""
     out = _out(spark, out_dir, "daily_rollup")
-    checked = dd.with_validity(day_docs(spark, tables_dir))
-    quarantine_rejects(checked, os.path.join(out, "quarantine"))
-    rolled = dd.pick_current(dd.document_summaries(dd.readings(checked)))
+    checkpoint_root(spark)
+    per_doc = dd.document_pass(day_docs(spark, tables_dir)).checkpoint(eager=True)
+    rejects = per_doc.where(F.col("reason").isNotNull())
+    sink.write_quarantine(
+        rejects.select("doc_id", "station_id", "req_date", "path", "landed_at", "reason", "body"),
+        os.path.join(out, "quarantine"),
+    )
+    rolled = dd.pick_current(per_doc.where(F.col("reason").isNull()))
     table = os.path.join(out, "daily")
-    sink.append_new(spark, rolled, table, ["station_id", "date"], partition_by=["date"])
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(table).select(*ROLLUP_COLUMNS)
+    daily_table.append_new(spark, rolled, table)
+    return daily_table.read(spark, table, with_origin=False)

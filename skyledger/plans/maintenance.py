@@ -19,6 +19,7 @@ from skyledger.sinks import daily_table
 from skyledger.sinks import tables as sink
 from skyledger.sinks.storage import table_exists
 from skyledger.sources.tables import daily_files, day_docs, stations
+from skyledger.sinks.tables import clustered
 
 
 def merged_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def repair_date_type(spark: SparkSession, tables_dir: str, out_dir: str | None =
     repaired = mt.repair_date_text(daily_files(spark, tables_dir))
     (
         repaired.withColumn("source_file", F.col("file_path"))
-        .repartition("source_file")
+        .transform(clustered("source_file"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")

@@ -1,8 +1,12 @@
-"""The daily table on storage: Parquet partitioned by ``date``.
+"""The daily table on storage: Parquet partitioned by calendar month
+(``month=yyyy-MM``).
 
-Writers keep the promises of the jobs: a whole-table replacement, an
-append that skips station-days already held, and an upsert that rewrites
-only the date partitions whose rows change."""
+A month folder holds every station's rows of that month, which keeps files
+large at any station count (a day folder would hold one small file per
+day).  Day filters still skip files through the ``date`` statistics of
+each row group.  Writers keep the promises of the jobs: a whole-table
+replacement, an append that skips station-days already held, and an
+upsert that rewrites only the month partitions whose rows change."""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.schemas import ROLLUP_COLUMNS
 from skyledger.settings import checkpoint_root
 from skyledger.sinks.storage import table_exists
+from skyledger.sinks.tables import clustered
 
 MERGED_DDL = ", ".join(
     [
@@ -35,9 +40,16 @@ MERGED_DDL = ", ".join(
         "feels_like int",
         "origin string",
         "date date",
+        "month string",
     ]
 )
 
+PARTITION = "month"
+
+
+def with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION, F.date_format("date", "yyyy-MM"))
+
 
 def read(spark: SparkSession, path: str, with_origin: bool = True) -> DataFrame:
     df = spark.read.schema(MERGED_DDL).parquet(path)
@@ -46,12 +58,19 @@ def read(spark: SparkSession, path: str, with_origin: bool = True) -> DataFrame:
 
 
 def replace(df: DataFrame, path: str) -> None:
-    df.repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+    (
+        with_month(df)
+        .transform(clustered(PARTITION))
+        .sortWithinPartitions(PARTITION, "date", "station_id")
+        .write.mode("overwrite")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
 
 
 def upsert(spark: SparkSession, merged: DataFrame, path: str) -> None:
     """Make the table equal ``merged`` (a complete table), rewriting only
-    the date partitions whose rows differ from what storage holds."""
+    the month partitions whose rows differ from what storage holds."""
     if not table_exists(spark, path):
         replace(merged, path)
         return
@@ -61,21 +80,35 @@ def upsert(spark: SparkSession, merged: DataFrame, path: str) -> None:
         merged.select(*cols)
         .exceptAll(held.select(*cols))
         .unionByName(held.select(*cols).exceptAll(merged.select(*cols)))
-        .select("date")
+        .select(F.date_format("date", "yyyy-MM").alias(PARTITION))
         .distinct()
     )
     checkpoint_root(spark)
     # Materialise on shared storage before the partitions being read are
     # replaced.
-    rows = merged.join(changed, "date", "left_semi").checkpoint(eager=True)
+    rows = with_month(merged).join(changed, PARTITION, "left_semi").checkpoint(eager=True)
     (
-        rows.repartition("date")
+        rows.transform(clustered(PARTITION))
+        .sortWithinPartitions(PARTITION, "date", "station_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy(PARTITION)
         .parquet(path)
     )
 
 
-def key_count(df: DataFrame) -> DataFrame:
-    return df.groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("n"))
+
+def append_new(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Append the station-days the table lacks; a rerun adds nothing."""
+    new = df
+    if table_exists(spark, path):
+        held = spark.read.schema(MERGED_DDL).parquet(path).select("station_id", "date")
+        new = df.join(held, ["station_id", "date"], "left_anti")
+    (
+        with_month(new)
+        .transform(clustered(PARTITION))
+        .sortWithinPartitions(PARTITION, "date", "station_id")
+        .write.mode("append")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )

@@ -7,11 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sinks.storage import table_exists
 
 
+def clustered(*cols: str):
+    """A transform hashing rows by the output partition columns into as
+    many tasks as the session has cores: each partition value is written
+    as one file, and all cores write.  The explicit count keeps adaptive
+    execution from merging a small write into one task."""
+
+    def apply(df: DataFrame) -> DataFrame:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
+
+    return apply
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.transform(clustered(*partition_by))
         writer = df.write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
 
@@ -19,7 +31,7 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay."""
     (
-        df.repartition(*partition_by)
+        df.transform(clustered(*partition_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -43,7 +55,7 @@ def append_new(
         new = df.join(existing, keys, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
-        writer = new.repartition(*partition_by).write.mode("append").partitionBy(*partition_by)
+        writer = new.transform(clustered(*partition_by)).write.mode("append").partitionBy(*partition_by)
     writer.parquet(path)
     return new
 

@@ -21,6 +21,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has
+    cores (a small file with few row groups) over all of them, hashing on
+    a unique ``key``, so that CPU-heavy parsing runs in parallel.  A large
+    input already yields many partitions and is returned unchanged,
+    without a shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
 def daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored daily table, one row per stored row, date still text."""
     return read_table(spark, tables_dir, "daily_files")
@@ -28,11 +40,12 @@ def daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed daily documents, one row per landing."""
-    return read_table(spark, tables_dir, "day_docs")
+    return spread(read_table(spark, tables_dir, "day_docs"), "doc_id")
 
 
 def month_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "month_docs")
+    """Landed monthly historical documents, one row per document."""
+    return spread(read_table(spark, tables_dir, "month_docs"), "doc_id")
 
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from skyledger.operators import exports as ex
 from skyledger.operators.day_documents import validate
 from skyledger.settings import checkpoint_root
 from skyledger.sinks.storage import table_exists
+from skyledger.sinks.tables import clustered
 
 ROWS_DDL = "csv_path string, row_no int, doc_id bigint, header array<string>, cells array<string>, landed_at timestamp, station string, file string"
 
@@ -51,7 +52,7 @@ def convert_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id: int
 
     write_document_csvs(rows, os.path.join(out, "csv"))
     (
-        rows.repartition("station", "file")
+        rows.transform(clustered("station", "file"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("station", "file")

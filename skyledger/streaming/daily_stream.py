@@ -2,8 +2,8 @@
 
 Each micro-batch is summarised per landing (the daily formulas, computed
 where the documents are read).  The summaries are merged into a table
-partitioned by ``date`` that also keeps, per station-day, the
-``(landed_at, doc_id)`` of the landing it came from; only the date
+partitioned by month that also keeps, per station-day, the
+``(landed_at, doc_id)`` of the landing it came from; only the month
 partitions a batch touches are rewritten.  Merging keeps the larger
 ``(landed_at, doc_id)``, so replaying a batch or a restart from the
 checkpoint yields the same table, and late landings (months after the
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from skyledger.operators import day_documents as dd
 from skyledger.schemas import ROLLUP_COLUMNS
 from skyledger.settings import checkpoint_root
+from skyledger.sinks.daily_table import PARTITION, with_month
 from skyledger.sinks.storage import table_exists
+from skyledger.sinks.tables import clustered
 
 STATE_COLUMNS = ROLLUP_COLUMNS + ["origin", "_rank", "_landed_at", "_doc_id"]
 STATE_DDL = (
@@ -31,7 +33,7 @@ STATE_DDL = (
     "relative_humidity double, pressure double, visibility double, wind_chill double, wind_direction int, "
     "wind_direction_cardinal string, gust double, wind_speed double, total_precipitation double, "
     "total_snow double, uv string, uv_index double, feels_like int, origin string, _rank int, "
-    "_landed_at timestamp, _doc_id bigint, date date"
+    "_landed_at timestamp, _doc_id bigint, date date, month string"
 )
 
 
@@ -48,14 +50,15 @@ def seed(spark: SparkSession, stored: DataFrame, path: str) -> None:
         F.lit(None).cast("timestamp").alias("_landed_at"),
         F.lit(None).cast("bigint").alias("_doc_id"),
     )
-    rows.repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+    with_month(rows).transform(clustered(PARTITION)).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str, quarantine: str, batch_id: int) -> None:
-    checked = dd.with_validity(batch)
-    rejects = checked.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "req_date", "path", "reason")
+    checkpoint_root(spark)
+    per_doc = dd.document_pass(batch).checkpoint(eager=True)
+    rejects = per_doc.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "req_date", "path", "reason")
     rejects.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
-    summaries = dd.document_summaries(dd.readings(checked))
+    summaries = per_doc.where(F.col("reason").isNull())
     candidates = summaries.select(
         *ROLLUP_COLUMNS,
         F.lit("rollup").alias("origin"),
@@ -63,11 +66,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, quarantine: st
         F.col("landed_at").alias("_landed_at"),
         F.col("doc_id").alias("_doc_id"),
     )
-    checkpoint_root(spark)
-    candidates = candidates.checkpoint(eager=True)
     if table_exists(spark, path):
-        touched = candidates.select("date").distinct()
-        held = read_state(spark, path).join(touched, "date", "left_semi")
+        touched = with_month(candidates).select(PARTITION).distinct()
+        held = with_month(read_state(spark, path)).join(touched, PARTITION, "left_semi").drop(PARTITION)
         pool = held.unionByName(candidates)
     else:
         pool = candidates
@@ -79,11 +80,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, quarantine: st
     # Materialise before the partitions it was read from are replaced.
     merged = merged.checkpoint(eager=True)
     (
-        merged.select(*STATE_COLUMNS)
-        .repartition("date")
+        with_month(merged.select(*STATE_COLUMNS))
+        .transform(clustered(PARTITION))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy(PARTITION)
         .parquet(path)
     )
 
