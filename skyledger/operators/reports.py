@@ -207,3 +207,18 @@ def lookup_by_date(view: DataFrame, requests: DataFrame) -> DataFrame:
         "wind_speed",
         F.col("forecast_desc").alias("description"),
     )
+
+
+def monthly_temperature_range(view: DataFrame) -> DataFrame:
+    """Per station and calendar month: lowest, highest and mean temperature
+    and the number of days that have one."""
+    return (
+        view.groupBy("station_id", F.date_format("date", "yyyy-MM").alias("month"))
+        .agg(
+            F.min("temperature").alias("min_temperature"),
+            F.max("temperature").alias("max_temperature"),
+            F.avg("temperature").alias("mean_temperature"),
+            F.count("temperature").alias("days_with_temperature"),
+        )
+        .orderBy("station_id", "month")
+    )

@@ -115,6 +115,10 @@ def temperature_vs_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.temperature_vs_uv(_view(spark, tables_dir))
 
 
+def monthly_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_temperature_range(_view(spark, tables_dir))
+
+
 def daily_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole daily view in station and date order, as exports read it."""
     return _view(spark, tables_dir).orderBy("station_id", "date")

@@ -149,3 +149,11 @@ def load_snapshots(spark: SparkSession, snaps: DataFrame, out: str, target=None)
 def snapshot_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None, target=None) -> DataFrame:
     out = out_dir or fresh_run_dir(spark, "snapshot_load")
     return load_snapshots(spark, snapshots(spark, tables_dir), out, target)
+
+
+def snapshot_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: hourly deliveries, replays, failed calls and late
+    deliveries."""
+    from skyledger.operators.audits import snapshot_delivery_audit as audit
+
+    return audit(snapshots(spark, tables_dir))

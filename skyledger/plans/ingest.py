@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators import audits
 from skyledger.operators import day_documents as dd
 from skyledger.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from skyledger.settings import checkpoint_root, fresh_run_dir
@@ -125,3 +126,9 @@ def daily_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     table = os.path.join(out, "daily")
     daily_table.append_new(spark, rolled, table)
     return daily_table.read(spark, table, with_origin=False)
+
+
+def landing_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each station-day landed: counts by source, valid landings and
+    how late the last one arrived."""
+    return audits.landing_activity(dd.with_validity(day_docs(spark, tables_dir)))

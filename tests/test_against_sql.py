@@ -59,6 +59,9 @@ JOBS = {
     "snapshot_load": exports.snapshot_load,
     "forecast_future_frame": forecasting.forecast_future_frame,
     "daily_refresh": cycle.daily_refresh,
+    "landing_activity": ingest.landing_activity,
+    "monthly_temperature_range": dashboard.monthly_temperature_range,
+    "snapshot_delivery_audit": exports.snapshot_delivery_audit,
 }
 
 # The daily cycle's table ends equal to the merge.
