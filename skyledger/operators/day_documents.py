@@ -200,14 +200,22 @@ def document_pass(docs: DataFrame) -> DataFrame:
 
 
 def pick_current(summaries: DataFrame) -> DataFrame:
-    """The summary of each station-day's current landing (latest
-    ``landed_at``, then larger ``doc_id``)."""
+    """The summary of each station-day's current landing: among valid
+    landings the latest ``landed_at``, then the larger ``doc_id``.
+
+    Validity is part of the window order and checked after it, so the
+    check is not pushed below the aggregate, where it would parse every
+    body a second time."""
     from pyspark.sql import Window
 
-    w = Window.partitionBy("station_id", "date").orderBy(F.col("landed_at").desc(), F.col("doc_id").desc())
+    valid = F.col("reason").isNull()
+    w = Window.partitionBy("station_id", "date").orderBy(
+        valid.desc(), F.col("landed_at").desc(), F.col("doc_id").desc()
+    )
     return (
         summaries.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
+        .where(valid)
         .select(*ROLLUP_COLUMNS)
     )
 
@@ -215,7 +223,7 @@ def pick_current(summaries: DataFrame) -> DataFrame:
 def daily_rollup(docs: DataFrame) -> DataFrame:
     """Landed documents -> one daily summary row per station-day, from its
     current landing."""
-    return pick_current(document_pass(docs).where(F.col("reason").isNull()))
+    return pick_current(document_pass(docs))
 
 
 def kept_landings(checked: DataFrame) -> DataFrame:

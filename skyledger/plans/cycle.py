@@ -58,7 +58,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     )
     # Landing writes the kept bodies, so it reads them once more.
     land(spark, dd.kept_landings(dd.with_validity(day_docs(spark, tables_dir))), os.path.join(out, "landing"))
-    rolled = dd.pick_current(per_doc.where(F.col("reason").isNull()))
+    rolled = dd.pick_current(per_doc)
     stored = widen(daily_view(daily_files(spark, tables_dir)))
     table_path = os.path.join(out, "daily")
     daily_table.upsert(spark, prefer(rolled, stored, "rollup", "stored"), table_path)

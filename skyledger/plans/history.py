@@ -55,7 +55,7 @@ def rebuild_daily_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
         per_doc.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "req_date", "path", "reason"),
         os.path.join(out, "rejected_days"),
     )
-    daily = dd.pick_current(per_doc.where(F.col("reason").isNull()))
+    daily = dd.pick_current(per_doc)
     combined = prefer(daily, history.historical_rollup(months), "daily", "historical")
     table = os.path.join(out, "daily")
     daily_table.replace(combined, table)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from skyledger.sinks import daily_table
 from skyledger.sinks import tables as sink
 from skyledger.sinks.storage import table_exists
 from skyledger.sources.tables import day_docs
-from skyledger.sinks.tables import clustered
 
 
 MANIFEST_SCHEMA = "station_id string, date date, doc_id bigint, landed_at timestamp, source string, n_records int, month string"
@@ -76,13 +76,15 @@ def land(spark: SparkSession, kept: DataFrame, out: str) -> DataFrame:
             .where(F.col("_held").isNull() | (F.struct("landed_at", "doc_id") > F.col("_held")))
             .drop("_held")
         )
-    checkpoint_root(spark)
-    # Cut lineage on shared storage: the manifest below is rewritten from
-    # these rows, and the bodies are written once.
-    kept = kept.checkpoint(eager=True)
+    # Kept landings feed two writes (bodies and manifest); keep them on the
+    # executors rather than parsing the bodies again.  A lost block is
+    # recomputed from the deterministic choice above.
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    # Each station-day sits in one task after the choice of landing (its
+    # window is partitioned by station and day), so every partition folder
+    # receives one file without another shuffle of the bodies.
     (
-        kept.select(F.date_format("date", "yyyyMMdd").alias("date"), "station_id", "body")
-        .transform(clustered("date", "station_id"))
+        kept.select(F.col("req_date").alias("date"), "station_id", "body")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "station_id")
@@ -96,10 +98,12 @@ def land(spark: SparkSession, kept: DataFrame, out: str) -> DataFrame:
             .join(touched, "month", "left_semi")
             .join(manifest.select(*keys), keys, "left_anti")
         )
+        checkpoint_root(spark)
         merged = held_rows.unionByName(manifest).checkpoint(eager=True)
         sink.overwrite_partitions(merged, manifest_path, ["month"])
     else:
         sink.overwrite_partitions(manifest, manifest_path, ["month"])
+    kept.unpersist()
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).select(
         "station_id", "date", "doc_id", "landed_at", "source", "n_records"
     )
@@ -122,7 +126,7 @@ def daily_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         rejects.select("doc_id", "station_id", "req_date", "path", "landed_at", "reason", "body"),
         os.path.join(out, "quarantine"),
     )
-    rolled = dd.pick_current(per_doc.where(F.col("reason").isNull()))
+    rolled = dd.pick_current(per_doc)
     table = os.path.join(out, "daily")
     daily_table.append_new(spark, rolled, table)
     return daily_table.read(spark, table, with_origin=False)
