@@ -68,6 +68,11 @@ def replace(df: DataFrame, path: str) -> None:
     )
 
 
+def month_digests(df: DataFrame) -> DataFrame:
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    return with_month(df).groupBy(PARTITION).agg(F.struct(F.count(F.lit(1)), F.sum(row_hash)).alias("_d"))
+
+
 def upsert(spark: SparkSession, merged: DataFrame, path: str) -> None:
     """Make the table equal ``merged`` (a complete table), rewriting only
     the month partitions whose rows differ from what storage holds."""
@@ -76,12 +81,14 @@ def upsert(spark: SparkSession, merged: DataFrame, path: str) -> None:
         return
     held = read(spark, path)
     cols = merged.columns
+    # Compare the two tables month by month through order-free digests (row
+    # count and the sum of row hashes): one aggregation of each side and a
+    # join of one small row per month, instead of a full row comparison.
     changed = (
-        merged.select(*cols)
-        .exceptAll(held.select(*cols))
-        .unionByName(held.select(*cols).exceptAll(merged.select(*cols)))
-        .select(F.date_format("date", "yyyy-MM").alias(PARTITION))
-        .distinct()
+        month_digests(merged.select(*cols)).withColumnRenamed("_d", "_l")
+        .join(month_digests(held.select(*cols)).withColumnRenamed("_d", "_r"), PARTITION, "full_outer")
+        .where(~F.col("_l").eqNullSafe(F.col("_r")))
+        .select(PARTITION)
     )
     checkpoint_root(spark)
     # Materialise on shared storage before the partitions being read are
