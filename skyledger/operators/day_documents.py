@@ -145,27 +145,33 @@ def record_labels(records: Column) -> list[Column]:
     ]
 
 
-NUMERIC_AGGS = [
-    ("temperature", lambda: _round_int(F.avg(_dec("temperature")))),
-    ("dew_point", lambda: _round_double(F.avg(_zero("dew_point")), 2)),
-    ("heat_index", lambda: _round_double(F.avg(_zero("heat_index")), 2)),
-    ("relative_humidity", lambda: _round_double(F.avg(_zero("relative_humidity")), 2)),
-    ("pressure", lambda: _round_double(F.avg(_zero("pressure")), 2)),
-    ("visibility", lambda: _round_double(F.avg(_zero("visibility")), 2)),
-    ("wind_chill", lambda: _round_double(F.avg(_zero("wind_chill")), 2)),
-    ("wind_direction", lambda: F.max("wind_direction")),
-    ("gust", lambda: _round_double(F.max(_zero("gust")), 2)),
-    ("wind_speed", lambda: _round_double(F.avg(_zero("wind_speed")), 2)),
-    ("total_precipitation", lambda: _round_double(F.sum(_zero("total_precipitation")), 2)),
-    ("total_snow", lambda: _round_double(F.sum(_zero("total_snow")), 2)),
-    ("uv_index", lambda: _round_double(F.max(_zero("uv_index")), 2)),
-    ("feels_like", lambda: _round_int(F.avg(_zero("feels_like")))),
-]
+def numeric_aggs(zero_fill: bool = True) -> list[tuple[str, Column]]:
+    """The numeric daily formulas.  With ``zero_fill`` (the stored table's
+    formulas) a missing measure counts as 0 in means, sums and maxima,
+    which pulls means towards 0; without it they use the present values."""
+    fill = _zero if zero_fill else _dec
+    return [
+        ("temperature", _round_int(F.avg(_dec("temperature")))),
+        ("dew_point", _round_double(F.avg(fill("dew_point")), 2)),
+        ("heat_index", _round_double(F.avg(fill("heat_index")), 2)),
+        ("relative_humidity", _round_double(F.avg(fill("relative_humidity")), 2)),
+        ("pressure", _round_double(F.avg(fill("pressure")), 2)),
+        ("visibility", _round_double(F.avg(fill("visibility")), 2)),
+        ("wind_chill", _round_double(F.avg(fill("wind_chill")), 2)),
+        ("wind_direction", F.max("wind_direction")),
+        ("gust", _round_double(F.max(fill("gust")), 2)),
+        ("wind_speed", _round_double(F.avg(fill("wind_speed")), 2)),
+        ("total_precipitation", _round_double(F.sum(fill("total_precipitation")), 2)),
+        ("total_snow", _round_double(F.sum(fill("total_snow")), 2)),
+        ("uv_index", _round_double(F.max(fill("uv_index")), 2)),
+        ("feels_like", _round_int(F.avg(fill("feels_like")))),
+    ]
+
 
 NUMERIC_READINGS = [(raw, col, t) for raw, col, t in READING_FIELDS if col not in LABEL_COLUMNS]
 
 
-def document_pass(docs: DataFrame) -> DataFrame:
+def document_pass(docs: DataFrame, zero_fill: bool = True) -> DataFrame:
     """One pass over the landings: every valid landing becomes its daily
     summary, every invalid one keeps its ``reason`` and body.
 
@@ -195,7 +201,7 @@ def document_pass(docs: DataFrame) -> DataFrame:
         "*", *[F.col("_r").getField(raw).cast(t).alias(col) for raw, col, t in NUMERIC_READINGS]
     ).drop("_r")
     keys = ["station_id", "date", "doc_id", "landed_at", "req_date", "path", "reason", "body", *LABEL_COLUMNS]
-    summary = exploded.groupBy(*keys).agg(*[fn().alias(col) for col, fn in NUMERIC_AGGS])
+    summary = exploded.groupBy(*keys).agg(*[agg.alias(col) for col, agg in numeric_aggs(zero_fill)])
     return summary.select(*keys[:8], *[c for c in ROLLUP_COLUMNS if c not in ("station_id", "date")])
 
 
@@ -220,10 +226,10 @@ def pick_current(summaries: DataFrame) -> DataFrame:
     )
 
 
-def daily_rollup(docs: DataFrame) -> DataFrame:
+def daily_rollup(docs: DataFrame, zero_fill: bool = True) -> DataFrame:
     """Landed documents -> one daily summary row per station-day, from its
     current landing."""
-    return pick_current(document_pass(docs))
+    return pick_current(document_pass(docs, zero_fill))
 
 
 def kept_landings(checked: DataFrame) -> DataFrame:

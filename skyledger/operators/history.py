@@ -135,8 +135,11 @@ def _dec(c: str) -> Column:
     return F.col(c).cast("decimal(20,6)")
 
 
-def _strict(agg: Column, c: str) -> Column:
-    """NULL when any record of the day lacks the value."""
+def _strict(agg: Column, c: str, skip_nulls: bool = False) -> Column:
+    """NULL when any record of the day lacks the value (the historical
+    formulas); with ``skip_nulls`` the present values are used."""
+    if skip_nulls:
+        return agg
     return F.when(F.count(F.col(c)) == F.count(F.lit(1)), agg)
 
 
@@ -148,8 +151,14 @@ def _zero(x: Column) -> Column:
     return F.coalesce(x, F.lit(0.0))
 
 
-def historical_rollup(docs: DataFrame) -> DataFrame:
-    """Nested monthly documents -> daily rows by the historical formulas."""
+def historical_rollup(docs: DataFrame, skip_nulls: bool = False, integers_only: bool = False) -> DataFrame:
+    """Nested monthly documents -> daily rows by the historical formulas.
+
+    ``skip_nulls`` makes the strict means and the snow sum use the present
+    values instead of turning NULL (and then 0) when one reading lacks a
+    value.  ``integers_only`` sums only whole-number visibility and
+    precipitation readings, as a reader that keeps the integer branch of
+    mixed JSON number types would."""
     d = _dated_days(docs).select(
         "station_id",
         "date",
@@ -168,23 +177,29 @@ def historical_rollup(docs: DataFrame) -> DataFrame:
     keys = ["station_id", "date", "landed_at", "doc_id", "day_seq", "forecast_desc", "uv", "wind_direction_cardinal"]
 
     def strict_mean_2(c: str) -> Column:
-        return _r2(_zero(_strict(F.avg(_dec(c)), c))).alias(c)
+        return _r2(_zero(_strict(F.avg(_dec(c)), c, skip_nulls))).alias(c)
+
+    def summed(c: str) -> Column:
+        value = _dec(c)
+        if integers_only:
+            value = F.when(value == F.floor(value), value)
+        return F.sum(F.coalesce(value, F.lit(0)))
 
     per_day = flat.groupBy(*keys).agg(
-        F.round(_strict(F.avg(_dec("temperature")), "temperature"), 0).cast("int").alias("temperature"),
+        F.round(_strict(F.avg(_dec("temperature")), "temperature", skip_nulls), 0).cast("int").alias("temperature"),
         strict_mean_2("dew_point"),
         strict_mean_2("heat_index"),
         strict_mean_2("relative_humidity"),
         strict_mean_2("pressure"),
-        F.sum(F.coalesce(_dec("visibility"), F.lit(0))).cast("double").alias("visibility"),
+        summed("visibility").cast("double").alias("visibility"),
         strict_mean_2("wind_chill"),
-        F.round(_strict(F.avg(_dec("wind_direction")), "wind_direction"), 0).cast("int").alias("wind_direction"),
+        F.round(_strict(F.avg(_dec("wind_direction")), "wind_direction", skip_nulls), 0).cast("int").alias("wind_direction"),
         _r2(_zero(F.avg(_dec("gust")))).alias("gust"),
         strict_mean_2("wind_speed"),
-        _r2(F.sum(F.coalesce(_dec("total_precipitation"), F.lit(0)))).alias("total_precipitation"),
-        _r2(_zero(_strict(F.sum(_dec("total_snow")), "total_snow"))).alias("total_snow"),
+        _r2(summed("total_precipitation")).alias("total_precipitation"),
+        _r2(_zero(_strict(F.sum(_dec("total_snow")), "total_snow", skip_nulls))).alias("total_snow"),
         strict_mean_2("uv_index"),
-        F.round(_strict(F.avg(_dec("feels_like")), "feels_like"), 0).cast("int").alias("feels_like"),
+        F.round(_strict(F.avg(_dec("feels_like")), "feels_like", skip_nulls), 0).cast("int").alias("feels_like"),
     )
     measures = [c for c in ROLLUP_COLUMNS if c not in ("station_id", "date")]
     return _latest_day(per_day, measures).select(*ROLLUP_COLUMNS)

@@ -42,7 +42,19 @@ def validate_day_documents(spark: SparkSession, tables_dir: str, out_dir: str |
     """Check every landing; rejected documents go to ``<out>/quarantine``
     with their reason."""
     out = _out(spark, out_dir, "validate_day_documents")
-    checked = dd.with_validity(day_docs(spark, tables_dir))
+    checked = dd.with_validity(day_docs(spark, tables_dir)).select(
+        "doc_id",
+        "station_id",
+        "req_date",
+        "path",
+        "landed_at",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+    )
+    # One parse: the checked rows are small (bodies only for rejects) and
+    # feed both the quarantine and the result.
+    checkpoint_root(spark)
+    checked = checked.checkpoint(eager=True)
     quarantine_rejects(checked, os.path.join(out, "quarantine"))
     return checked.select(
         "doc_id", "station_id", "req_date", F.col("reason").isNull().alias("valid"), "reason"

@@ -165,3 +165,12 @@ def test_historical_day_choice_latest_document_then_later_element(spark):
     old = month_doc(spark, [[rec(0, temp=5)]], doc_id=1, landed=T0)
     new = month_doc(spark, [[rec(0, temp=6)]], doc_id=2, landed=T0 + dt.timedelta(days=1))
     assert one_row(history.historical_rollup(old.unionByName(new))).temperature == 6
+
+
+def test_profile_options(spark):
+    recs = [rec(0, rh=60, vis=10, temp=10), rec(1, rh=None, vis=0.5, temp=None), rec(2, rh=90, vis=2, temp=21)]
+    docs = day_docs(spark, [day_doc(1, {"observations": recs})])
+    assert one_row(dd.daily_rollup(docs, zero_fill=False)).relative_humidity == 75.0
+    months = month_doc(spark, [recs])
+    row = one_row(history.historical_rollup(months, skip_nulls=True, integers_only=True))
+    assert row.relative_humidity == 75.0 and row.temperature == 16 and row.visibility == 12.0
