@@ -151,30 +151,63 @@ def _zero(x: Column) -> Column:
     return F.coalesce(x, F.lit(0.0))
 
 
-def historical_rollup(docs: DataFrame, skip_nulls: bool = False, integers_only: bool = False) -> DataFrame:
-    """Nested monthly documents -> daily rows by the historical formulas.
+DAY_KEYS = [
+    "station_id",
+    "month",
+    "path",
+    "doc_id",
+    "landed_at",
+    "day_seq",
+    "date",
+    "reason",
+    "forecast_desc",
+    "uv",
+    "wind_direction_cardinal",
+    "n_readings",
+]
+
+
+def day_summaries(docs: DataFrame, skip_nulls: bool = False, integers_only: bool = False) -> DataFrame:
+    """One row per day element of every parseable document, with the
+    historical formulas applied, plus one row per unparseable document
+    carrying its ``reason``.  Each body is parsed once; the modes are
+    computed on the day's record array and the numeric formulas are a
+    hash aggregate over readings that all come from one row.
 
     ``skip_nulls`` makes the strict means and the snow sum use the present
     values instead of turning NULL (and then 0) when one reading lacks a
     value.  ``integers_only`` sums only whole-number visibility and
     precipitation readings, as a reader that keeps the integer branch of
     mixed JSON number types would."""
-    d = _dated_days(docs).select(
+    checked = parseable(docs)
+    staged = checked.select(
+        "doc_id",
         "station_id",
-        "date",
+        "month",
+        "path",
         "landed_at",
+        "reason",
+        F.posexplode_outer(F.when(F.col("reason").isNull(), month_days(F.col("body")))).alias("day_seq", "_d"),
+    )
+    records = F.col("_d").getField("observations")
+    day_rows = staged.select(
         "doc_id",
-        "day_seq",
-        *[array_mode(F.col("records").getField(raw)).alias(col) for raw, col in LABELS],
-        F.posexplode("records").alias("_pos", "_r"),
+        "station_id",
+        "month",
+        "path",
+        "landed_at",
+        "reason",
+        F.col("day_seq").cast("int").alias("day_seq"),
+        records.alias("records"),
+        parse_compact(F.get(records, 0).getField("date")).alias("date"),
+        *[array_mode(records.getField(raw)).alias(col) for raw, col in LABELS],
+        F.size(records).cast("int").alias("n_readings"),
     )
-    r = F.col("_r")
-    flat = d.select(
-        "station_id", "date", "landed_at", "doc_id", "day_seq", "forecast_desc", "uv", "wind_direction_cardinal",
-        *[c for c, (_, name, _) in zip(reading_columns(r, HISTORY_READING_FIELDS), HISTORY_READING_FIELDS)
-          if name not in dict(LABELS).values()],
+    labels = dict(LABELS).values()
+    numeric = [(raw, col, t) for raw, col, t in HISTORY_READING_FIELDS if col not in labels]
+    flat = day_rows.select(*DAY_KEYS, F.explode_outer("records").alias("_r")).select(
+        *DAY_KEYS, *[F.col("_r").getField(raw).cast(t).alias(col) for raw, col, t in numeric]
     )
-    keys = ["station_id", "date", "landed_at", "doc_id", "day_seq", "forecast_desc", "uv", "wind_direction_cardinal"]
 
     def strict_mean_2(c: str) -> Column:
         return _r2(_zero(_strict(F.avg(_dec(c)), c, skip_nulls))).alias(c)
@@ -185,7 +218,7 @@ def historical_rollup(docs: DataFrame, skip_nulls: bool = False, integers_only:
             value = F.when(value == F.floor(value), value)
         return F.sum(F.coalesce(value, F.lit(0)))
 
-    per_day = flat.groupBy(*keys).agg(
+    return flat.groupBy(*DAY_KEYS).agg(
         F.round(_strict(F.avg(_dec("temperature")), "temperature", skip_nulls), 0).cast("int").alias("temperature"),
         strict_mean_2("dew_point"),
         strict_mean_2("heat_index"),
@@ -201,5 +234,17 @@ def historical_rollup(docs: DataFrame, skip_nulls: bool = False, integers_only:
         strict_mean_2("uv_index"),
         F.round(_strict(F.avg(_dec("feels_like")), "feels_like", skip_nulls), 0).cast("int").alias("feels_like"),
     )
+
+
+def latest_days(summaries: DataFrame) -> DataFrame:
+    """Daily rows from day summaries: dated, non-empty days only, one per
+    station-day (latest-landed document, then later element)."""
+    usable = summaries.where(F.col("date").isNotNull() & (F.col("n_readings") > 0))
     measures = [c for c in ROLLUP_COLUMNS if c not in ("station_id", "date")]
-    return _latest_day(per_day, measures).select(*ROLLUP_COLUMNS)
+    return _latest_day(usable, measures).select(*ROLLUP_COLUMNS)
+
+
+def historical_rollup(docs: DataFrame, skip_nulls: bool = False, integers_only: bool = False) -> DataFrame:
+    """Nested monthly documents -> daily rows by the historical formulas
+    (see :func:`day_summaries` for the options)."""
+    return latest_days(day_summaries(docs, skip_nulls, integers_only))

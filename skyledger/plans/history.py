@@ -25,19 +25,18 @@ def daily_condition_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.condition_modes(month_docs(spark, tables_dir))
 
 
-def _report_unparseable(docs: DataFrame, path: str) -> None:
-    rejects = history.parseable(docs).where(F.col("reason").isNotNull())
-    sink.write_quarantine(rejects.select("doc_id", "station_id", "month", "path", "landed_at", "reason"), path)
-
-
 def historical_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll the monthly documents up by the historical formulas and replace
     the daily table (``<out>/daily``) with the result; unparseable
     documents are listed under ``<out>/rejected``."""
     out = out_dir or fresh_run_dir(spark, "historical_rollup")
-    docs = month_docs(spark, tables_dir)
-    _report_unparseable(docs, os.path.join(out, "rejected"))
-    rolled = history.historical_rollup(docs).withColumn("origin", F.lit("historical"))
+    checkpoint_root(spark)
+    per_day = history.day_summaries(month_docs(spark, tables_dir)).checkpoint(eager=True)
+    sink.write_quarantine(
+        per_day.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "month", "path", "landed_at", "reason"),
+        os.path.join(out, "rejected"),
+    )
+    rolled = history.latest_days(per_day).withColumn("origin", F.lit("historical"))
     table = os.path.join(out, "daily")
     daily_table.replace(rolled, table)
     return daily_table.read(spark, table, with_origin=False)
@@ -47,8 +46,12 @@ def rebuild_daily_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Rebuild the whole daily table from raw documents: historical days
     from monthly documents, the daily rollup winning where both exist."""
     out = out_dir or fresh_run_dir(spark, "rebuild_daily_table")
-    months = month_docs(spark, tables_dir)
-    _report_unparseable(months, os.path.join(out, "rejected_months"))
+    checkpoint_root(spark)
+    per_day = history.day_summaries(month_docs(spark, tables_dir)).checkpoint(eager=True)
+    sink.write_quarantine(
+        per_day.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "month", "path", "landed_at", "reason"),
+        os.path.join(out, "rejected_months"),
+    )
     checkpoint_root(spark)
     per_doc = dd.document_pass(day_docs(spark, tables_dir)).checkpoint(eager=True)
     sink.write_quarantine(
@@ -56,7 +59,7 @@ def rebuild_daily_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
         os.path.join(out, "rejected_days"),
     )
     daily = dd.pick_current(per_doc)
-    combined = prefer(daily, history.historical_rollup(months), "daily", "historical")
+    combined = prefer(daily, history.latest_days(per_day), "daily", "historical")
     table = os.path.join(out, "daily")
     daily_table.replace(combined, table)
     return daily_table.read(spark, table).select(*ROLLUP_COLUMNS, "origin")

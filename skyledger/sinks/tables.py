@@ -14,7 +14,11 @@ def clustered(*cols: str):
     execution from merging a small write into one task."""
 
     def apply(df: DataFrame) -> DataFrame:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *cols)
+        try:
+            n = df.sparkSession.sparkContext.defaultParallelism
+        except Exception:
+            n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, *cols)
 
     return apply
 

@@ -27,8 +27,13 @@ def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFr
     a unique ``key``, so that CPU-heavy parsing runs in parallel.  A large
     input already yields many partitions and is returned unchanged,
     without a shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as is.
+        return df
+    if current < target:
         return df.repartition(target, key)
     return df
 

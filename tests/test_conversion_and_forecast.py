@@ -69,6 +69,7 @@ def test_forecast_beats_the_mean_on_a_held_out_month(spark):
 
 
 def test_forecast_rows_follow_the_end_of_history(spark):
+    # Temperature series made up for the test, ending on different days.
     def series(last):
         days = [last - dt.timedelta(days=i) for i in range(60)]
         return [("S", d, 50 + (i % 7)) for i, d in enumerate(days)]

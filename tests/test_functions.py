@@ -64,6 +64,7 @@ def test_normalize_cell(spark, cell, expected):
 
 
 def test_strict_and_lenient_typing(spark):
+    # Export lines made up for the test, with bad cells on purpose.
     cols = ["line_no", "station_id", "date"] + ex.CELL_COLUMNS[1:]
     good = [1, "QAAAA", "20250601", " 007", "Fair", "1.5", "", "", "", "", "", "-3", "NW", "", "", "", "", "Low", "", "5"]
     bad_temp = [2, "QAAAA", "20250601", "12.0"] + good[4:]
