@@ -79,14 +79,17 @@ def land(spark: SparkSession, kept: DataFrame, out: str) -> DataFrame:
     raw_path = os.path.join(out, "raw")
     keys = ["station_id", "date"]
     if table_exists(spark, manifest_path):
-        # Only land what is newer than what storage already holds.
-        held = spark.read.parquet(manifest_path).select(
-            *keys, F.struct("landed_at", "doc_id").alias("_held")
+        # Only land what is newer than what storage already holds.  The
+        # month is the manifest's partition column, so joining on it lets
+        # the scan skip months this run does not touch.
+        held = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).select(
+            *keys, "month", F.struct("landed_at", "doc_id").alias("_held")
         )
         kept = (
-            kept.join(held, keys, "left")
+            daily_table.with_month(kept)
+            .join(held, [*keys, "month"], "left")
             .where(F.col("_held").isNull() | (F.struct("landed_at", "doc_id") > F.col("_held")))
-            .drop("_held")
+            .drop("_held", "month")
         )
     # Kept landings feed two writes (bodies and manifest); keep them on the
     # executors rather than parsing the bodies again.  A lost block is

@@ -27,15 +27,23 @@ def convert_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id: int
     errors.write.mode("overwrite").parquet(os.path.join(out, "errors", f"batch={batch_id}"))
     current = ex.latest_valid_per_path(batch).select("path", "landed_at", "doc_id")
     if table_exists(spark, rows_path):
+        # Join on the partition columns of the rows table so that only the
+        # folders of paths in this batch are read.
+        current = current.withColumn("csv_path", ex.csv_path_of(F.col("path"))).select(
+            "path",
+            "landed_at",
+            "doc_id",
+            F.regexp_extract("csv_path", r"station=([^/]+)/", 1).alias("station"),
+            F.regexp_extract("csv_path", r"([^/]+)$", 1).alias("file"),
+        )
         held = (
             spark.read.schema(ROWS_DDL)
             .parquet(rows_path)
-            .select(F.col("csv_path"), F.struct("landed_at", "doc_id").alias("_held"))
+            .select("station", "file", F.struct("landed_at", "doc_id").alias("_held"))
             .distinct()
         )
         current = (
-            current.withColumn("csv_path", ex.csv_path_of(F.col("path")))
-            .join(held, "csv_path", "left")
+            current.join(held, ["station", "file"], "left")
             .where(F.col("_held").isNull() | (F.struct("landed_at", "doc_id") > F.col("_held")))
             .select("path", "landed_at", "doc_id")
         )
