@@ -67,15 +67,33 @@ def observation_count(body: Column) -> Column:
 
 
 def _record_type(fields) -> T.StructType:
+    # Text fields are read as variants so that a value of another JSON type
+    # can be told apart from a string (see text_of); numbers are typed by
+    # the parser, which leaves a token of the wrong kind NULL.
     names = {raw: t for raw, _, t in fields}
-    cols = [T.StructField(raw, t) for raw, t in names.items()]
+    cols = [
+        T.StructField(raw, T.VariantType() if isinstance(t, T.StringType) else t) for raw, t in names.items()
+    ]
     cols += [
         T.StructField("valid_time_gmt", T.LongType()),
-        T.StructField("date", T.StringType()),
+        T.StructField("date", T.VariantType()),
     ]
     return T.StructType(cols)
 
 
+def text_of(value: Column) -> Column:
+    """The string held by a variant; NULL for JSON null, numbers, objects
+    and arrays."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
+def field_value(record: Column, raw: str, data_type: T.DataType) -> Column:
+    value = record.getField(raw)
+    if isinstance(data_type, T.StringType):
+        return text_of(value)
+    return value.cast(data_type)
+
+
 RECORD_TYPE = _record_type(READING_FIELDS)
 HISTORY_RECORD_TYPE = _record_type(HISTORY_READING_FIELDS)
 
@@ -103,4 +121,4 @@ def month_days(body: Column) -> Column:
 
 def reading_columns(record: Column, fields=READING_FIELDS) -> list[Column]:
     """The typed reading columns of one record, in table order."""
-    return [record.getField(raw).cast(t).alias(col) for raw, col, t in fields]
+    return [field_value(record, raw, t).alias(col) for raw, col, t in fields]

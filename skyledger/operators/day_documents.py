@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import parse_compact
 from skyledger.functions.documents import (
     day_records,
+    field_value,
     observation_count,
     reading_columns,
     rejection_reason,
+    text_of,
 )
 from skyledger.schemas import READING_COLUMNS, READING_FIELDS, ROLLUP_COLUMNS
 
@@ -132,16 +134,16 @@ def record_labels(records: Column) -> list[Column]:
                 F.lit("i"),
                 i,
                 F.lit("wx"),
-                r.getField("wx_phrase"),
+                text_of(r.getField("wx_phrase")),
                 F.lit("wd"),
-                r.getField("wdir_cardinal"),
+                text_of(r.getField("wdir_cardinal")),
             ),
         )
     )
     return [
         earliest.getField("wx").alias("forecast_desc"),
         earliest.getField("wd").alias("wind_direction_cardinal"),
-        F.array_max(F.transform(records, lambda r: r.getField("uv_desc"))).alias("uv"),
+        F.array_max(F.transform(records, lambda r: text_of(r.getField("uv_desc")))).alias("uv"),
     ]
 
 
@@ -198,7 +200,7 @@ def document_pass(docs: DataFrame, zero_fill: bool = True) -> DataFrame:
         "station_id", "date", "doc_id", "landed_at", "req_date", "path", "reason", "body", *LABEL_COLUMNS,
         F.explode_outer("_recs").alias("_r"),
     ).select(
-        "*", *[F.col("_r").getField(raw).cast(t).alias(col) for raw, col, t in NUMERIC_READINGS]
+        "*", *[field_value(F.col("_r"), raw, t).alias(col) for raw, col, t in NUMERIC_READINGS]
     ).drop("_r")
     keys = ["station_id", "date", "doc_id", "landed_at", "req_date", "path", "reason", "body", *LABEL_COLUMNS]
     summary = exploded.groupBy(*keys).agg(*[agg.alias(col) for col, agg in numeric_aggs(zero_fill)])

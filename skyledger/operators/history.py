@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_compact
-from skyledger.functions.documents import month_days, observations_variant, reading_columns
+from skyledger.functions.documents import field_value, month_days, observations_variant, reading_columns, text_of
 from skyledger.schemas import HISTORY_READING_FIELDS, ROLLUP_COLUMNS
 
 LABELS = [("wx_phrase", "forecast_desc"), ("uv_desc", "uv"), ("wdir_cardinal", "wind_direction_cardinal")]
@@ -52,7 +52,7 @@ def days(docs: DataFrame) -> DataFrame:
         "landed_at",
         F.col("day_seq").cast("int").alias("day_seq"),
         records.alias("records"),
-        parse_compact(F.get(records, 0).getField("date")).alias("date"),
+        parse_compact(text_of(F.get(records, 0).getField("date"))).alias("date"),
     )
 
 
@@ -69,7 +69,7 @@ def readings(docs: DataFrame) -> DataFrame:
         F.col("obs_seq").cast("int").alias("obs_seq"),
         "station_id",
         "month",
-        parse_compact(r.getField("date")).alias("date"),
+        parse_compact(text_of(r.getField("date"))).alias("date"),
         F.timestamp_seconds(r.getField("valid_time_gmt").cast("bigint")).alias("observed_at"),
         *history_reading_columns(r),
     )
@@ -81,12 +81,16 @@ INT_COLUMNS = {"temperature", "wind_direction", "feels_like"}
 def history_reading_columns(record: Column) -> list[Column]:
     """Typed reading columns; integer columns read any JSON number."""
     cols = []
-    for raw, col, _ in HISTORY_READING_FIELDS:
-        value = record.getField(raw)
+    for raw, col, t in HISTORY_READING_FIELDS:
+        value = field_value(record, raw, t)
         cols.append((value.cast("int") if col in INT_COLUMNS else value).alias(col))
     return cols
 
 
+def _texts(records: Column, raw: str) -> Column:
+    return F.transform(records, lambda r: text_of(r.getField(raw)))
+
+
 def array_mode(values: Column) -> Column:
     """Most frequent element of an array, NULL counting as a value; ties
     go to NULL, then to the smallest text."""
@@ -125,7 +129,7 @@ def condition_modes(docs: DataFrame) -> DataFrame:
         "landed_at",
         "doc_id",
         "day_seq",
-        *[array_mode(F.col("records").getField(raw)).alias(col) for raw, col in LABELS],
+        *[array_mode(_texts(F.col("records"), raw)).alias(col) for raw, col in LABELS],
         F.size("records").cast("int").alias("n_readings"),
     )
     return _latest_day(d, ["forecast_desc", "uv", "wind_direction_cardinal", "n_readings"])
@@ -199,14 +203,14 @@ def day_summaries(docs: DataFrame, skip_nulls: bool = False, integers_only: bool
         "reason",
         F.col("day_seq").cast("int").alias("day_seq"),
         records.alias("records"),
-        parse_compact(F.get(records, 0).getField("date")).alias("date"),
-        *[array_mode(records.getField(raw)).alias(col) for raw, col in LABELS],
+        parse_compact(text_of(F.get(records, 0).getField("date"))).alias("date"),
+        *[array_mode(_texts(records, raw)).alias(col) for raw, col in LABELS],
         F.size(records).cast("int").alias("n_readings"),
     )
     labels = dict(LABELS).values()
     numeric = [(raw, col, t) for raw, col, t in HISTORY_READING_FIELDS if col not in labels]
     flat = day_rows.select(*DAY_KEYS, F.explode_outer("records").alias("_r")).select(
-        *DAY_KEYS, *[F.col("_r").getField(raw).cast(t).alias(col) for raw, col, t in numeric]
+        *DAY_KEYS, *[field_value(F.col("_r"), raw, t).alias(col) for raw, col, t in numeric]
     )
 
     def strict_mean_2(c: str) -> Column:

@@ -174,3 +174,12 @@ def test_profile_options(spark):
     months = month_doc(spark, [recs])
     row = one_row(history.historical_rollup(months, skip_nulls=True, integers_only=True))
     assert row.relative_humidity == 75.0 and row.temperature == 16 and row.visibility == 12.0
+
+
+def test_text_fields_take_strings_only(spark):
+    body = {"observations": [rec(0, wx_phrase=7, uv_desc="High"), rec(1, wx_phrase="Fair", uv_desc=3)]}
+    rows = dd.current_readings(dd.with_validity(day_docs(spark, [day_doc(1, body)])))
+    got = sorted(rows.collect(), key=lambda r: r.obs_seq)
+    assert [r.forecast_desc for r in got] == [None, "Fair"]
+    assert [r.uv for r in got] == ["High", None]
+    assert daily_of(spark, body["observations"]).uv == "High"
