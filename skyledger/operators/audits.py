@@ -46,3 +46,25 @@ def snapshot_delivery_audit(snaps: DataFrame) -> DataFrame:
         F.sum("failed").cast("bigint").alias("failed_calls"),
         F.coalesce(F.sum("late"), F.lit(0)).cast("bigint").alias("late_deliveries"),
     )
+
+
+def station_freshness(stations: DataFrame, view: DataFrame, landings: DataFrame, as_of, stale_after_days: int = 2) -> DataFrame:
+    """Per tracked station: the last day with a stored row, the last
+    landing of any document, the days from the last stored day to
+    ``as_of``, and whether that gap exceeds ``stale_after_days``.  Retired
+    stations are reported but never stale."""
+    last_day = view.groupBy("station_id").agg(F.max("date").alias("last_stored_day"))
+    last_landing = landings.groupBy("station_id").agg(F.max("landed_at").alias("last_landed_at"))
+    lag = F.datediff(F.lit(as_of), F.col("last_stored_day"))
+    return (
+        stations.select("station_id", "retired_on")
+        .join(last_day, "station_id", "left")
+        .join(last_landing, "station_id", "left")
+        .select(
+            "station_id",
+            "last_stored_day",
+            "last_landed_at",
+            lag.alias("days_behind"),
+            (F.col("retired_on").isNull() & (F.coalesce(lag, F.lit(stale_after_days + 1)) > stale_after_days)).alias("stale"),
+        )
+    )

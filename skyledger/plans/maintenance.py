@@ -163,3 +163,22 @@ def route_stored_files(spark: SparkSession, files_dir: str, out_dir: str, small_
         F.col("file_path").alias("source_path"), "station_id", F.col("route_day").alias("day"),
         "file_size", "route", "destination"
     )
+
+
+def station_freshness(spark: SparkSession, tables_dir: str, as_of=None, stale_after_days: int = 2) -> DataFrame:
+    """Which tracked stations stopped reporting: last stored day, last
+    landing and the lag behind the reporting day."""
+    from skyledger.operators.audits import station_freshness as freshness
+
+    # The latest day needs no deduplication: every copy of a day has the
+    # same date, so the parsed stored rows serve directly.
+    stored_days = daily_files(spark, tables_dir).select(
+        "station_id", parse_day_text(F.col("date")).alias("date")
+    )
+    return freshness(
+        stations(spark, tables_dir),
+        stored_days,
+        day_docs(spark, tables_dir).select("station_id", "landed_at"),
+        resolve_as_of(spark, as_of),
+        stale_after_days,
+    )

@@ -62,6 +62,7 @@ JOBS = {
     "landing_activity": ingest.landing_activity,
     "monthly_temperature_range": dashboard.monthly_temperature_range,
     "snapshot_delivery_audit": exports.snapshot_delivery_audit,
+    "station_freshness": maintenance.station_freshness,
 }
 
 # The daily cycle's table ends equal to the merge.
