@@ -173,6 +173,9 @@ def numeric_aggs(zero_fill: bool = True) -> list[tuple[str, Column]]:
 NUMERIC_READINGS = [(raw, col, t) for raw, col, t in READING_FIELDS if col not in LABEL_COLUMNS]
 
 
+SUMMARY_KEYS = ["station_id", "date", "doc_id", "landed_at", "req_date", "path", "source", "n_records", "reason", "body"]
+
+
 def document_pass(docs: DataFrame, zero_fill: bool = True) -> DataFrame:
     """One pass over the landings: every valid landing becomes its daily
     summary, every invalid one keeps its ``reason`` and body.
@@ -189,6 +192,8 @@ def document_pass(docs: DataFrame, zero_fill: bool = True) -> DataFrame:
     staged = checked.select(
         *META,
         "path",
+        "source",
+        "n_records",
         "reason",
         F.when(~valid, F.col("body")).alias("body"),
         F.when(valid, day_records(F.col("body"))).alias("_recs"),
@@ -197,14 +202,14 @@ def document_pass(docs: DataFrame, zero_fill: bool = True) -> DataFrame:
         "*", parse_compact(F.col("req_date")).alias("date"), *record_labels(F.col("_recs"))
     )
     exploded = keyed.select(
-        "station_id", "date", "doc_id", "landed_at", "req_date", "path", "reason", "body", *LABEL_COLUMNS,
-        F.explode_outer("_recs").alias("_r"),
+        *SUMMARY_KEYS, *LABEL_COLUMNS, F.explode_outer("_recs").alias("_r"),
     ).select(
         "*", *[field_value(F.col("_r"), raw, t).alias(col) for raw, col, t in NUMERIC_READINGS]
     ).drop("_r")
-    keys = ["station_id", "date", "doc_id", "landed_at", "req_date", "path", "reason", "body", *LABEL_COLUMNS]
-    summary = exploded.groupBy(*keys).agg(*[agg.alias(col) for col, agg in numeric_aggs(zero_fill)])
-    return summary.select(*keys[:8], *[c for c in ROLLUP_COLUMNS if c not in ("station_id", "date")])
+    summary = exploded.groupBy(*SUMMARY_KEYS, *LABEL_COLUMNS).agg(
+        *[agg.alias(col) for col, agg in numeric_aggs(zero_fill)]
+    )
+    return summary.select(*SUMMARY_KEYS, *[c for c in ROLLUP_COLUMNS if c not in ("station_id", "date")])
 
 
 def pick_current(summaries: DataFrame) -> DataFrame:
@@ -249,5 +254,31 @@ def kept_landings(checked: DataFrame) -> DataFrame:
     )
 
 
+def kept_from_metadata(landings: DataFrame) -> DataFrame:
+    """The landing that stays for each station-day, chosen from per-landing
+    rows without bodies (``reason``, ``landed_at``, ``doc_id``, ``source``,
+    ``n_records``): the valid one with the latest ``landed_at``, then the
+    larger ``doc_id``."""
+    from pyspark.sql import Window
+
+    valid = F.col("reason").isNull()
+    w = Window.partitionBy(*DOC_KEYS).orderBy(valid.desc(), F.col("landed_at").desc(), F.col("doc_id").desc())
+    return (
+        landings.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .where(valid)
+        .select(
+            "station_id", "req_date", parse_compact(F.col("req_date")).alias("date"),
+            "doc_id", "landed_at", "source", "n_records",
+        )
+    )
+
+
+def with_bodies(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """Attach each kept landing's body (a join on ``doc_id``; adaptive
+    execution broadcasts the kept side when it is small)."""
+    return kept.join(docs.select("doc_id", "body"), "doc_id")
+
+
 def landing_manifest(kept: DataFrame) -> DataFrame:
     return kept.select("station_id", "date", "doc_id", "landed_at", "source", "n_records")

@@ -56,8 +56,9 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         per_doc.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "req_date", "path", "reason"),
         os.path.join(out, "quarantine"),
     )
-    # Landing writes the kept bodies, so it reads them once more.
-    land(spark, dd.kept_landings(dd.with_validity(day_docs(spark, tables_dir))), os.path.join(out, "landing"))
+    # The landing choice comes from the same per-landing rows; only the kept
+    # bodies are read again, to be written.
+    land(spark, dd.with_bodies(dd.kept_from_metadata(per_doc), day_docs(spark, tables_dir)), os.path.join(out, "landing"))
     rolled = dd.pick_current(per_doc)
     stored = widen(daily_view(daily_files(spark, tables_dir)))
     table_path = os.path.join(out, "daily")

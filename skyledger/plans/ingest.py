@@ -67,9 +67,20 @@ def land_day_documents(spark: SparkSession, tables_dir: str, out_dir: str | None
     one already landed, and a rerun rewrites only the station-days it
     lands.  Returns the manifest of kept landings."""
     out = _out(spark, out_dir, "land_day_documents")
-    checked = dd.with_validity(day_docs(spark, tables_dir))
+    docs = day_docs(spark, tables_dir)
+    # One parse: validity and record count of every landing, with the body
+    # kept only for rejects; the choice of landing needs no body.
+    checkpoint_root(spark)
+    checked = (
+        dd.with_validity(docs)
+        .select(
+            "doc_id", "station_id", "req_date", "path", "source", "landed_at", "reason", "n_records",
+            F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+        )
+        .checkpoint(eager=True)
+    )
     quarantine_rejects(checked, os.path.join(out, "quarantine"))
-    kept = dd.kept_landings(checked)
+    kept = dd.with_bodies(dd.kept_from_metadata(checked), docs)
     return land(spark, kept, out)
 
 
