@@ -98,17 +98,31 @@ def csv_path_of(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, r"^raw/", "csv/"), r"\.json$", ".csv")
 
 
-def latest_valid_per_path(docs: DataFrame) -> DataFrame:
-    checked = docs.withColumn("reason", rejection_reason(F.col("body")))
-    valid = checked.where(F.col("reason").isNull())
-    w = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("doc_id").desc())
-    return valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "reason")
+def checked_landings(docs: DataFrame) -> DataFrame:
+    """Per-landing metadata with the rejection reason; no body."""
+    return docs.select(
+        "doc_id", "station_id", "req_date", "path", "landed_at", rejection_reason(F.col("body")).alias("reason")
+    )
 
 
-def document_csv_rows(docs: DataFrame) -> DataFrame:
-    """One row per record of each path's latest valid landing: the header
-    (first record's keys in text order) and the cells aligned to it."""
-    current = latest_valid_per_path(docs)
+def latest_valid_per_path(checked: DataFrame) -> DataFrame:
+    """``doc_id`` and ``landed_at`` of each path's latest valid landing,
+    chosen from metadata (validity is part of the window order, so the
+    check is not pushed into the scan a second time)."""
+    valid = F.col("reason").isNull()
+    w = Window.partitionBy("path").orderBy(valid.desc(), F.col("landed_at").desc(), F.col("doc_id").desc())
+    return (
+        checked.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .where(valid)
+        .select("path", "doc_id", "landed_at")
+    )
+
+
+def csv_rows_of(current: DataFrame) -> DataFrame:
+    """One row per record of the given landings (``path``, ``doc_id``,
+    ``body``): the header (first record's keys in text order) and the cells
+    aligned to it."""
     header = F.json_object_keys(F.get_json_object(F.col("body"), "$.observations[0]"))
     records = F.from_json(F.col("body"), RECORD_MAPS).getField("observations")
     staged = current.select(
@@ -120,6 +134,13 @@ def document_csv_rows(docs: DataFrame) -> DataFrame:
     )
 
 
+def document_csv_rows(docs: DataFrame) -> DataFrame:
+    """CSV rows of each path's latest valid landing.  The choice is made on
+    metadata; only the chosen bodies are joined back and converted."""
+    chosen = latest_valid_per_path(checked_landings(docs)).select("doc_id")
+    return csv_rows_of(docs.join(chosen, "doc_id", "left_semi"))
+
+
 def csv_lines(rows: DataFrame) -> DataFrame:
     """Header line (line_no -1) and data lines of every CSV file."""
     def quote_all(arr: Column) -> Column:

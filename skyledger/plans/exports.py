@@ -96,12 +96,18 @@ def json_to_csv_convert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or fresh_run_dir(spark, "json_to_csv_convert")
     docs = day_docs(spark, tables_dir)
     checkpoint_root(spark)
-    rows = ex.document_csv_rows(docs).checkpoint(eager=True)
+    # One validity parse: the errors and the choice of landing both come
+    # from these metadata rows.
+    checked = ex.checked_landings(docs).checkpoint(eager=True)
+    sink.write_quarantine(
+        checked.where(F.col("reason").isNotNull()).select(
+            "doc_id", "station_id", "req_date", F.lit(False).alias("valid"), "reason"
+        ),
+        os.path.join(out, "errors"),
+    )
+    chosen = ex.latest_valid_per_path(checked).select("doc_id")
+    rows = ex.csv_rows_of(docs.join(chosen, "doc_id", "left_semi")).checkpoint(eager=True)
     write_document_csvs(rows, os.path.join(out, "csv"))
-    from skyledger.operators.day_documents import validate
-
-    errors = validate(docs).where(~F.col("valid"))
-    sink.write_quarantine(errors, os.path.join(out, "errors"))
     return rows
 
 

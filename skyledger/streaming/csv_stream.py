@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import exports as ex
-from skyledger.operators.day_documents import validate
 from skyledger.settings import checkpoint_root
 from skyledger.sinks.storage import table_exists
 from skyledger.sinks.tables import clustered
@@ -23,9 +22,13 @@ ROWS_DDL = "csv_path string, row_no int, doc_id bigint, header array<string>, ce
 
 def convert_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> None:
     rows_path = os.path.join(out, "rows")
-    errors = validate(batch).where(~F.col("valid"))
+    checkpoint_root(spark)
+    checked = ex.checked_landings(batch).checkpoint(eager=True)
+    errors = checked.where(F.col("reason").isNotNull()).select(
+        "doc_id", "station_id", "req_date", F.lit(False).alias("valid"), "reason"
+    )
     errors.write.mode("overwrite").parquet(os.path.join(out, "errors", f"batch={batch_id}"))
-    current = ex.latest_valid_per_path(batch).select("path", "landed_at", "doc_id")
+    current = ex.latest_valid_per_path(checked).select("path", "landed_at", "doc_id")
     if table_exists(spark, rows_path):
         # Join on the partition columns of the rows table so that only the
         # folders of paths in this batch are read.
@@ -48,9 +51,8 @@ def convert_batch(spark: SparkSession, batch: DataFrame, out: str, batch_id: int
             .select("path", "landed_at", "doc_id")
         )
     newer = batch.join(current.select("doc_id"), "doc_id", "left_semi")
-    checkpoint_root(spark)
     rows = (
-        ex.document_csv_rows(newer)
+        ex.csv_rows_of(newer)
         .join(newer.select("doc_id", "landed_at"), "doc_id")
         .withColumn("station", F.regexp_extract("csv_path", r"station=([^/]+)/", 1))
         .withColumn("file", F.regexp_extract("csv_path", r"([^/]+)$", 1))
