@@ -239,21 +239,6 @@ def daily_rollup(docs: DataFrame, zero_fill: bool = True) -> DataFrame:
     return pick_current(document_pass(docs, zero_fill))
 
 
-def kept_landings(checked: DataFrame) -> DataFrame:
-    """The landing that stays for each station-day, with its body, chosen
-    among valid landings by latest ``landed_at`` then larger ``doc_id``."""
-    from pyspark.sql import Window
-
-    valid = checked.where(F.col("reason").isNull())
-    w = Window.partitionBy(*DOC_KEYS).orderBy(F.col("landed_at").desc(), F.col("doc_id").desc())
-    return (
-        valid.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-        .withColumn("date", parse_compact(F.col("req_date")))
-    )
-
-
 def kept_from_metadata(landings: DataFrame) -> DataFrame:
     """The landing that stays for each station-day, chosen from per-landing
     rows without bodies (``reason``, ``landed_at``, ``doc_id``, ``source``,

@@ -106,9 +106,8 @@ def backfill_range(
     checkpoint_root(spark)
     fetched = fetching.fetch_observations(requests, fetch).checkpoint(eager=True)
     sink.write_quarantine(fetched.where(F.col("error").isNotNull()), os.path.join(out, "errors"))
-    docs = as_landings(fetched.where(F.col("body").isNotNull()))
-    checked = dd.with_validity(docs)
-    return land(spark, dd.kept_landings(checked), os.path.join(out, "landing"))
+    docs = as_landings(fetched.where(F.col("body").isNotNull())).checkpoint(eager=True)
+    return land(spark, dd.with_bodies(dd.kept_from_metadata(dd.with_validity(docs).drop("body")), docs), os.path.join(out, "landing"))
 
 
 def as_landings(fetched: DataFrame) -> DataFrame:
