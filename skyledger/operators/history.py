@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_compact
-from skyledger.functions.documents import field_value, month_days, observations_variant, reading_columns, text_of
+from skyledger.functions.documents import field_value, month_days, observations_variant, text_of
 from skyledger.schemas import HISTORY_READING_FIELDS, ROLLUP_COLUMNS
 
 LABELS = [("wx_phrase", "forecast_desc"), ("uv_desc", "uv"), ("wdir_cardinal", "wind_direction_cardinal")]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import audits
 from skyledger.operators import day_documents as dd
-from skyledger.schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from skyledger.settings import checkpoint_root, fresh_run_dir
 from skyledger.sinks import daily_table
 from skyledger.sinks import tables as sink
