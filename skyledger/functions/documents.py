@@ -25,7 +25,7 @@ NON_OBJECT = "non_object_element"
 _JSON_SPACE = " \t\n\r"
 
 
-def _object_text(body: Column) -> Column:
+def object_text(body: Column) -> Column:
     """The text starts and ends like a JSON object (white space aside).
     With a successful parse this makes the document one object with
     nothing after it."""
@@ -53,7 +53,7 @@ def rejection_reason(body: Column) -> Column:
     arr = observations_variant(parsed)
     non_object = F.exists(arr, lambda e: ~is_object(e))
     return (
-        F.when(parsed.isNull() | ~_object_text(body), F.lit(MALFORMED))
+        F.when(parsed.isNull() | ~object_text(body), F.lit(MALFORMED))
         .when(node.isNull() | F.is_variant_null(node), F.lit(MISSING))
         .when(arr.isNull(), F.lit(NOT_A_LIST))
         .when(F.size(arr) == 0, F.lit(EMPTY))

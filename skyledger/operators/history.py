@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_compact
-from skyledger.functions.documents import field_value, month_days, observations_variant, text_of
+from skyledger.functions.documents import field_value, month_days, object_text, observations_variant, text_of
 from skyledger.schemas import HISTORY_READING_FIELDS, ROLLUP_COLUMNS
 
 LABELS = [("wx_phrase", "forecast_desc"), ("uv_desc", "uv"), ("wdir_cardinal", "wind_direction_cardinal")]
@@ -32,7 +32,9 @@ def parseable(docs: DataFrame) -> DataFrame:
     arr = observations_variant(parsed)
     return docs.withColumn(
         "reason",
-        F.when(parsed.isNull(), F.lit("malformed_json")).when(arr.isNull(), F.lit("no_observations_array")),
+        F.when(parsed.isNull() | ~object_text(F.col("body")), F.lit("malformed_json")).when(
+            arr.isNull(), F.lit("no_observations_array")
+        ),
     )
 
 

@@ -183,3 +183,17 @@ def test_text_fields_take_strings_only(spark):
     assert [r.forecast_desc for r in got] == [None, "Fair"]
     assert [r.uv for r in got] == ["High", None]
     assert daily_of(spark, body["observations"]).uv == "High"
+
+
+def test_month_documents_must_be_one_object(spark):
+    good = json.dumps({"observations": [{"observations": [rec(0, temp=5)]}]})
+    rows = [
+        (1, "QAAAA", "202506", "raw/a.json", T0, good),
+        (2, "QAAAB", "202506", "raw/b.json", T0, good + " trailing"),
+        (3, "QAAAC", "202506", "raw/c.json", T0, good[:-5]),
+        (4, "QAAAD", "202506", "raw/d.json", T0, json.dumps({"observations": {}})),
+    ]
+    docs = spark.createDataFrame(rows, MONTH_COLS)
+    reasons = {r.doc_id: r.reason for r in history.parseable(docs).collect()}
+    assert reasons == {1: None, 2: "malformed_json", 3: "malformed_json", 4: "no_observations_array"}
+    assert [r.station_id for r in history.historical_rollup(docs).collect()] == ["QAAAA"]
