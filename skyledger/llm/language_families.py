@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.samples import bounded_sample, held_out
 
@@ -128,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     there is no model.  Columns of these names are replaced; repeated rows
     get the same answer."""
     kept = docs.select(*[c for c in docs.columns if c not in ("lang_pred", "score")])
-    schema = kept.schema.add("lang_pred", "string").add("score", "double")
+    schema = StructType(list(kept.schema.fields)).add("lang_pred", "string").add("score", "double")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.samples import bounded_sample, held_out
 
@@ -153,7 +154,7 @@ def score_quality(docs: DataFrame, network: QualityNetwork) -> DataFrame:
     added.  A null text is scored as an empty one.  Columns of these names
     are replaced; equal texts get equal scores."""
     kept = docs.select(*[c for c in docs.columns if c not in ("score", "predicted")])
-    schema = kept.schema.add("score", "double")
+    schema = StructType(list(kept.schema.fields)).add("score", "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger import settings
 from skyledger.llm.encoding import default_tokenizer, id_bytes
@@ -170,7 +171,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
     ``pieces`` is read twice, once to count it, so pass a stored or
     checkpointed table.  An empty table gives an empty result."""
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType(list(pieces.schema.fields)).add("sequence_id", "long").add("offset", "long")
     names = schema.names
 
     def arrange(key: tuple, rows: pa.Table) -> pa.Table:
