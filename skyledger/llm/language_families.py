@@ -87,7 +87,7 @@ class LanguageModel:
     def predict(self, profiles: np.ndarray) -> tuple[list[str], np.ndarray]:
         """The language of each profile and how sure both steps are, 0 to 1."""
         margins = profiles @ self.weights[:-1] + self.weights[-1]
-        sure = lambda margin: 1 / (1 + np.exp(-4 * np.clip(margin, -20, 20)))
+        sure = lambda margin: 1 / (1 + np.exp(-4 * np.clip(margin, -20, 20)))
         found, scores = [], np.empty(len(profiles))
         for k, row in enumerate(margins):
             best = int(row[: len(self.families)].argmax())

@@ -41,7 +41,7 @@ def blocks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 class QualityNetwork:
     def __init__(self, seed: int = 7):
         draw = np.random.default_rng(seed).normal
-        make = lambda *shape, of=1.0: (draw(size=shape) * of).astype(np.float32)
+        make = lambda *shape, of=1.0: (draw(size=shape) * of).astype(np.float32)
         self.p = {
             "bytes": make(256, CHANNELS, of=0.5),
             "left": make(HALF * CHANNELS, FILTERS, of=0.25),

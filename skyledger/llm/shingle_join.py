@@ -32,7 +32,11 @@ BLOCK_SHINGLES = 2_000_000
 BROADCAST_ROWS = 1_000_000
 
 #: Each size class is this much wider than the one before.
-CLASS_RATIO = 1.5
+CLASS_RATIO = 1.25
+
+#: A fragment of fewer shingles says little.  So many more fragments are cut
+#: than a pair can differ in, that these can mostly be left out.
+LEAST_SHINGLES, MORE_FRAGMENTS = 3, 1.25
 
 #: Fragments in which overlaps are counted.
 COUNTED = 8
@@ -100,10 +104,11 @@ def fragment_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Hashes of the set's fragments; linked sets have one in common.
 
     Two linked sets of at most n shingles differ in at most
-    2n(100 - p) / (100 + p), so of one fragment more than that, one is equal.
-    The number of fragments must be the same for both: it goes by the class of
-    the larger set, and a set near the top of its class also takes part in the
-    next one."""
+    2n(100 - p) / (100 + p), so of more fragments than that, one is equal.  A
+    set that has enough fragments of some shingles gives only those; any other
+    set gives all, so it meets both kinds.  The number of fragments must be the
+    same for both sets: it goes by the class of the larger one, and a set near
+    the top of its class also takes part in the next one."""
     size, k = len(shingles), 0
     if not size:
         return shingles
@@ -115,12 +120,15 @@ def fragment_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         if c > k and 100 * size < percent * class_start(c):
             break
         most = class_start(c + 1) - 1
-        count = 2 * most * (100 - percent) // (100 + percent) + 1
+        differing = 2 * most * (100 - percent) // (100 + percent)
+        count = int((differing + 1) * MORE_FRAGMENTS)
         cuts = np.searchsorted(
             (shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32), np.arange(count + 1, dtype=np.uint64)
         )
         salt = mix(np.arange(count, dtype=np.uint64) + np.uint64(c << 32))
-        keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + salt))
+        found = mix(sums[cuts[1:]] - sums[cuts[:-1]] + salt)
+        telling = np.diff(cuts) >= LEAST_SHINGLES
+        keys.append(found[telling] if telling.sum() > differing else found)
     return np.concatenate(keys)
 
 
