@@ -31,6 +31,9 @@ MEMO_UNITS = 600_000
 
 _CUT = re.compile(r" (?=\S)")
 
+#: Where a space is no cut: before white space and at the end.
+_NO_CUT = re.compile(r" (?!\S)")
+
 
 def default_tokenizer() -> str:
     """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
@@ -46,10 +49,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class _Uncut(Exception):
-    """A cut fell inside a run of white space."""
-
-
 class ByteBpe:
     """Encodes texts as the ``tokenizers`` library does, without special
     tokens around them.  Strings of added tokens inside a text become those
@@ -98,8 +97,6 @@ class UnitMemo(dict):
         self.value, self.limit = value, limit
 
     def __missing__(self, unit: str):
-        if not unit or unit[0].isspace():
-            raise _Uncut
         if len(self) >= self.limit:
             self.clear()
         found = self[unit] = self.value(" " + unit)
@@ -110,14 +107,13 @@ def over_units(bpe: ByteBpe, memo: UnitMemo, text: str) -> list:
     """``memo.value`` of the text's parts, in order."""
     if not bpe.cuttable:
         return [memo.value(text)]
-    first, *rest = text.split(" ")
-    try:
-        return [memo.value(first), *map(memo.__getitem__, rest)]
-    except _Uncut:
+    if _NO_CUT.search(text):
         if any(a in text for a in bpe.added):
             return [memo.value(text)]
         first, *rest = _CUT.split(text)
-        return [memo.value(first), *map(memo.__getitem__, rest)]
+    else:
+        first, *rest = text.split(" ")
+    return [memo.value(first), *map(memo.__getitem__, rest)]
 
 
 @functools.lru_cache(maxsize=2)

@@ -53,11 +53,13 @@ class QualityNetwork:
             "out_bias": make(1, of=0.0),
         }
 
-    def _responses(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _responses(self, rows: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bytes as the filters see them, those of each window's right half,
+        and the filters' responses.  The last window of a text has no right half."""
         seen = self.p["bytes"][rows].reshape(len(rows), -1)
-        response = seen @ self.p["left"] + self.p["bias"]
-        response[:-1] += (seen @ self.p["right"])[1:]
-        return seen, response
+        right = np.roll(seen, -1, axis=0)
+        right[np.cumsum(stretches) * STRETCH - 1] = 0
+        return seen, right, seen @ self.p["left"] + right @ self.p["right"] + self.p["bias"]
 
     def _pooled(self, response: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Strongest response by stretch, and by document their mean and maximum."""
@@ -81,7 +83,7 @@ class QualityNetwork:
             before = int(ends[at] - stretches[at])
             to = max(at + 1, int(np.searchsorted(ends, before + 16_000, side="right")))
             part = rows[before * STRETCH : int(ends[to - 1]) * STRETCH]
-            _, mean, top = self._pooled(self._responses(part)[1], stretches[at:to])
+            _, mean, top = self._pooled(self._responses(part, stretches[at:to])[2], stretches[at:to])
             pooled.append(np.hstack([mean, top]))
             at = to
         return self._head(np.vstack(pooled))[1].astype(float) if pooled else np.empty(0)
@@ -89,7 +91,7 @@ class QualityNetwork:
     def _gradients(self, texts: list[str], labels: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
         p = self.p
         rows, stretches = blocks(texts)
-        seen, response = self._responses(rows)
+        seen, right, response = self._responses(rows, stretches)
         strongest, mean, top = self._pooled(response, stretches)
         pooled = np.hstack([mean, top])
         hidden, probability = self._head(pooled)
@@ -108,9 +110,10 @@ class QualityNetwork:
         to_response = np.zeros_like(response)
         to_response[window, np.arange(FILTERS)] = to_strongest
         g["left"], g["bias"] = seen.T @ to_response, to_response.sum(0)
-        g["right"] = seen[1:].T @ to_response[:-1]
-        to_seen = to_response @ p["left"].T
-        to_seen[1:] += to_response[:-1] @ p["right"].T
+        g["right"] = right.T @ to_response
+        to_right = to_response @ p["right"].T
+        to_right[np.cumsum(stretches) * STRETCH - 1] = 0
+        to_seen = to_response @ p["left"].T + np.roll(to_right, 1, axis=0)
         to_seen, flat = to_seen.reshape(-1, CHANNELS), rows.ravel()
         g["bytes"] = np.stack([np.bincount(flat, to_seen[:, c], 256) for c in range(CHANNELS)], 1)
         return g
