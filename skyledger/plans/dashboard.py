@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_bound
 from skyledger.operators import reports, series
@@ -135,11 +134,9 @@ def lookup_by_date(spark: SparkSession, tables_dir: str, requests: DataFrame) ->
 
 
 def lookup_dates(spark: SparkSession, tables_dir: str, requested: list[str]) -> DataFrame:
-    """Date lookup for a list of request texts held by the caller.  The list
-    is small and its size is known, so it is broadcast to the view."""
+    """Date lookup for a list of request texts held by the caller."""
     requests = spark.createDataFrame([(str(r),) for r in requested], "date string")
-    view = _view(spark, tables_dir)
-    return reports.lookup_by_date(view, F.broadcast(requests))
+    return lookup_by_date(spark, tables_dir, requests)
 
 
 def series_all(spark: SparkSession, tables_dir: str) -> DataFrame:
