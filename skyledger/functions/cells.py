@@ -8,7 +8,7 @@ Patterns (applied to the whole cell):
   point and digits), optional exponent, surrounding white space allowed.
 
 Float text follows the shortest round-trip form with a point (``-6.0``,
-``1.5``), as Python prints floats; it is produced by a vectorised pandas
+``1.5``), never with an exponent; it is produced by a vectorised pandas
 UDF because Spark's double-to-text cast switches to exponent notation
 at 10^7.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DECIMAL_RE = re.compile(DECIMAL)
@@ -59,7 +59,7 @@ def float_text(s: pd.Series) -> pd.Series:
     def one(x):
         if x is None or not _DECIMAL_RE.match(x):
             return None
-        return repr(float(x))
+        return np.format_float_positional(float(x), trim="0")
 
     return s.map(one)
 
@@ -67,7 +67,7 @@ def float_text(s: pd.Series) -> pd.Series:
 @F.pandas_udf(T.StringType())
 def float32_text(s: pd.Series) -> pd.Series:
     """Shortest decimal text that reads back as the same 32-bit float."""
-    return s.map(lambda x: None if x is None or pd.isna(x) else str(np.float32(x)))
+    return s.map(lambda x: None if x is None or pd.isna(x) else np.format_float_positional(np.float32(x), trim="0"))
 
 
 def normalize_cell(c: Column) -> Column:

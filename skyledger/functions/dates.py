@@ -59,5 +59,12 @@ def date_spine(start: Column, end: Column) -> Column:
     ).otherwise(F.array().cast("array<date>"))
 
 
-def epoch_to_timestamp(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)
+
+def compact_day(text: str) -> _dt.date | None:
+    """The day that eight ASCII digits spell, if it exists."""
+    if len(text) != 8 or not (text.isascii() and text.isdigit()):
+        return None
+    try:
+        return _dt.date(int(text[:4]), int(text[4:6]), int(text[6:]))
+    except ValueError:
+        return None

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.schemas import HISTORY_READING_FIELDS, READING_FIELDS
+from skyledger.schemas import HISTORY_READING_FIELDS, READING_FIELDS, ROLLUP_READING_FIELDS
 
 MALFORMED = "malformed_json"
 MISSING = "missing_observations"
@@ -22,17 +22,6 @@ NOT_A_LIST = "not_a_list"
 EMPTY = "empty_list"
 NON_OBJECT = "non_object_element"
 
-_JSON_SPACE = " \t\n\r"
-
-
-def object_text(body: Column) -> Column:
-    """The text starts and ends like a JSON object (white space aside).
-    With a successful parse this makes the document one object with
-    nothing after it."""
-    stripped = F.trim(body, F.lit(_JSON_SPACE))
-    return stripped.startswith("{") & stripped.endswith("}")
-
-
 def is_object(value: Column) -> Column:
     """A variant holds a JSON object: only objects cast to a struct (the
     probe field is absent from real records, and a variant field accepts
@@ -40,6 +29,20 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<__object_probe__:variant>").isNotNull()
 
 
+def parsed_object(body: Column) -> Column:
+    """The document as a variant; NULL unless its text is one JSON object
+    and nothing else.
+
+    The variant parser stops after the first value it reads.  The text is
+    therefore parsed as the first element of an array whose second element
+    is the text's own hash: a text that ends the array early, or holds a
+    second value, leaves something else in that place."""
+    mark = F.xxhash64(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    document = F.try_variant_get(pair, "$[0]", "variant")
+    return F.when((F.try_variant_get(pair, "$[1]", "bigint") == mark) & is_object(document), document)
+
+
 def observations_variant(parsed: Column) -> Column:
     return F.try_variant_get(parsed, "$.observations", "array<variant>")
 
@@ -48,12 +51,12 @@ def rejection_reason(body: Column) -> Column:
     """NULL for a valid document, else the first failing check:
     malformed_json, missing_observations, not_a_list, empty_list,
     non_object_element."""
-    parsed = F.try_parse_json(body)
+    parsed = parsed_object(body)
     node = F.try_variant_get(parsed, "$.observations", "variant")
     arr = observations_variant(parsed)
     non_object = F.exists(arr, lambda e: ~is_object(e))
     return (
-        F.when(parsed.isNull() | ~object_text(body), F.lit(MALFORMED))
+        F.when(parsed.isNull(), F.lit(MALFORMED))
         .when(node.isNull() | F.is_variant_null(node), F.lit(MISSING))
         .when(arr.isNull(), F.lit(NOT_A_LIST))
         .when(F.size(arr) == 0, F.lit(EMPTY))
@@ -63,7 +66,7 @@ def rejection_reason(body: Column) -> Column:
 
 def observation_count(body: Column) -> Column:
     """Length of the ``observations`` array (NULL when it is not one)."""
-    return F.size(observations_variant(F.try_parse_json(body))).cast("int")
+    return F.size(observations_variant(parsed_object(body))).cast("int")
 
 
 def _record_type(fields) -> T.StructType:
@@ -95,28 +98,25 @@ def field_value(record: Column, raw: str, data_type: T.DataType) -> Column:
 
 
 RECORD_TYPE = _record_type(READING_FIELDS)
+ROLLUP_RECORD_TYPE = _record_type(ROLLUP_READING_FIELDS)
 HISTORY_RECORD_TYPE = _record_type(HISTORY_READING_FIELDS)
 
-DAY_BODY_SCHEMA = T.StructType([T.StructField("observations", T.ArrayType(RECORD_TYPE))])
-MONTH_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "observations",
-            T.ArrayType(T.StructType([T.StructField("observations", T.ArrayType(HISTORY_RECORD_TYPE))])),
-        )
-    ]
-)
+
+def _with_observations(record_type: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("observations", T.ArrayType(record_type))])
 
 
-def day_records(body: Column) -> Column:
+def day_records(body: Column, record_type: T.StructType = RECORD_TYPE) -> Column:
     """The typed ``observations`` array of a daily document."""
-    return F.from_json(body, DAY_BODY_SCHEMA).getField("observations")
+    return F.from_json(body, _with_observations(record_type)).getField("observations")
 
 
 def month_days(body: Column) -> Column:
     """The outer array of a monthly document, each element holding the
-    typed records of one day."""
-    return F.from_json(body, MONTH_BODY_SCHEMA).getField("observations")
+    typed records of one day.  Elements are typed one by one, so one that is
+    no day has NULL records and the others keep theirs."""
+    day = _with_observations(HISTORY_RECORD_TYPE)
+    return F.transform(observations_variant(parsed_object(body)), lambda e: F.from_json(F.to_json(e), day))
 
 
 def reading_columns(record: Column, fields=READING_FIELDS) -> list[Column]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_compact
 from skyledger.functions.documents import (
+    ROLLUP_RECORD_TYPE,
     day_records,
     field_value,
     observation_count,
@@ -28,7 +29,7 @@ from skyledger.functions.documents import (
     rejection_reason,
     text_of,
 )
-from skyledger.schemas import READING_COLUMNS, READING_FIELDS, ROLLUP_COLUMNS
+from skyledger.schemas import READING_COLUMNS, ROLLUP_COLUMNS, ROLLUP_READING_FIELDS
 
 DOC_KEYS = ["station_id", "req_date"]
 META = ["doc_id", "station_id", "req_date", "landed_at"]
@@ -99,12 +100,13 @@ def current_readings(checked: DataFrame) -> DataFrame:
 
 def _dec(c: str) -> Column:
     # Exact decimal arithmetic so that rounding half away from zero acts on
-    # the true mean; the readings hold at most a few decimal places.
-    return F.col(c).cast("decimal(20,6)")
+    # the true mean.  A number beyond 26 digits before the point is no
+    # reading and counts as missing.
+    return F.col(c).try_cast("decimal(38,12)")
 
 
 def _zero(c: str) -> Column:
-    return F.coalesce(_dec(c), F.lit(0).cast("decimal(20,6)"))
+    return F.coalesce(_dec(c), F.lit(0).cast("decimal(38,12)"))
 
 
 def _round_double(x: Column, places: int) -> Column:
@@ -112,7 +114,7 @@ def _round_double(x: Column, places: int) -> Column:
 
 
 def _round_int(x: Column) -> Column:
-    return F.round(x, 0).cast("int")
+    return F.round(x, 0).try_cast("int")
 
 
 LABEL_COLUMNS = ["forecast_desc", "wind_direction_cardinal", "uv"]
@@ -160,7 +162,7 @@ def numeric_aggs(zero_fill: bool = True) -> list[tuple[str, Column]]:
         ("pressure", _round_double(F.avg(fill("pressure")), 2)),
         ("visibility", _round_double(F.avg(fill("visibility")), 2)),
         ("wind_chill", _round_double(F.avg(fill("wind_chill")), 2)),
-        ("wind_direction", F.max("wind_direction")),
+        ("wind_direction", _round_int(F.max(_dec("wind_direction")))),
         ("gust", _round_double(F.max(fill("gust")), 2)),
         ("wind_speed", _round_double(F.avg(fill("wind_speed")), 2)),
         ("total_precipitation", _round_double(F.sum(fill("total_precipitation")), 2)),
@@ -170,7 +172,7 @@ def numeric_aggs(zero_fill: bool = True) -> list[tuple[str, Column]]:
     ]
 
 
-NUMERIC_READINGS = [(raw, col, t) for raw, col, t in READING_FIELDS if col not in LABEL_COLUMNS]
+NUMERIC_READINGS = [(raw, col, t) for raw, col, t in ROLLUP_READING_FIELDS if col not in LABEL_COLUMNS]
 
 
 SUMMARY_KEYS = ["station_id", "date", "doc_id", "landed_at", "req_date", "path", "source", "n_records", "reason", "body"]
@@ -196,7 +198,7 @@ def document_pass(docs: DataFrame, zero_fill: bool = True) -> DataFrame:
         "n_records",
         "reason",
         F.when(~valid, F.col("body")).alias("body"),
-        F.when(valid, day_records(F.col("body"))).alias("_recs"),
+        F.when(valid, day_records(F.col("body"), ROLLUP_RECORD_TYPE)).alias("_recs"),
     )
     keyed = staged.select(
         "*", parse_compact(F.col("req_date")).alias("date"), *record_labels(F.col("_recs"))

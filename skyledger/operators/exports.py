@@ -94,6 +94,11 @@ def nonnumeric_quoted_line(cols: list[str]) -> Column:
 RECORD_MAPS = T.StructType([T.StructField("observations", T.ArrayType(T.MapType(T.StringType(), T.StringType())))])
 
 
+#: The next number of a JSON text, with what lies before it; strings are
+#: stepped over.
+NEXT_NUMBER = r'\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def csv_path_of(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, r"^raw/", "csv/"), r"\.json$", ".csv")
 
@@ -124,7 +129,9 @@ def csv_rows_of(current: DataFrame) -> DataFrame:
     ``body``): the header (first record's keys in text order) and the cells
     aligned to it."""
     header = F.json_object_keys(F.get_json_object(F.col("body"), "$.observations[0]"))
-    records = F.from_json(F.col("body"), RECORD_MAPS).getField("observations")
+    # Numbers become strings first, so that their digits stay as written.
+    as_written = F.regexp_replace("body", NEXT_NUMBER, '$1"$2"')
+    records = F.from_json(as_written, RECORD_MAPS).getField("observations")
     staged = current.select(
         csv_path_of(F.col("path")).alias("csv_path"), "doc_id", header.alias("header"), F.posexplode(records).alias("row_no", "_m")
     )

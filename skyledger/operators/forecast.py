@@ -17,8 +17,9 @@ Features of a day ``d`` (days since the station's first day), with
      sin(2 pi n d / 365.25), cos(...) for n = 1..10,
      sin(2 pi n d / 7),      cos(...) for n = 1..3]
 
-Seasonal terms are switched off (zero coefficients) for short histories:
-yearly needs one full year of history, weekly two weeks.
+Every station gets all terms.  The ridge penalty is the same for all, so it
+hardly matters against years of data and holds the seasonal terms near zero
+where a short history says little about them.
 """
 
 from __future__ import annotations
@@ -38,11 +39,9 @@ MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 INTERVAL_Z = 1.2815515655446004  # standard normal quantile 0.9: 80% interval
 CHANGEPOINT_PENALTY = 100.0
-OTHER_PENALTY = 0.01
+SEASONAL_PENALTY = 5.0
+TREND_PENALTY = 0.01
 HORIZON_DAYS = 7
-# History needed before a seasonal term is fitted: one full year, two weeks.
-YEARLY_MIN_DAYS = 365
-WEEKLY_MIN_DAYS = 14
 
 MODEL_SCHEMA = T.StructType(
     [
@@ -56,8 +55,6 @@ MODEL_SCHEMA = T.StructType(
         T.StructField("y_scale", T.DoubleType()),
         T.StructField("coefficients", T.ArrayType(T.DoubleType())),
         T.StructField("sigma", T.DoubleType()),
-        T.StructField("yearly", T.BooleanType()),
-        T.StructField("weekly", T.BooleanType()),
     ]
 )
 
@@ -97,28 +94,21 @@ def fit_one(station_id: str, ds: pd.Series, y: pd.Series) -> dict | None:
         cps = d[idx] / span
     else:
         cps = np.array([])
-    yearly = d[-1] >= YEARLY_MIN_DAYS
-    weekly = d[-1] >= WEEKLY_MIN_DAYS
     X = design(d, span, cps)
     y_mean = float(yv.mean())
     y_scale = float(yv.std()) or 1.0
     ys = (yv - y_mean) / y_scale
     k = 2 + len(cps)
-    penalty = np.full(X.shape[1], OTHER_PENALTY)
+    penalty = np.full(X.shape[1], SEASONAL_PENALTY)
     penalty[0] = 0.0
+    penalty[1] = TREND_PENALTY
     penalty[2:k] = CHANGEPOINT_PENALTY
-    active = np.ones(X.shape[1], dtype=bool)
-    if not yearly:
-        active[k : k + 2 * YEARLY_ORDER] = False
-    if not weekly:
-        active[k + 2 * YEARLY_ORDER :] = False
-    Xa = X[:, active]
-    A = Xa.T @ Xa + np.diag(penalty[active])
-    beta_a = np.linalg.solve(A, Xa.T @ ys)
-    beta = np.zeros(X.shape[1])
-    beta[active] = beta_a
-    resid = (ys - Xa @ beta_a) * y_scale
-    dof = max(n - int(active.sum()), 1)
+    gram = X.T @ X
+    shrunk = np.linalg.solve(gram + np.diag(penalty), np.column_stack([X.T @ ys, gram]))
+    beta = shrunk[:, 0]
+    resid = (ys - X @ beta) * y_scale
+    # The trace counts the parameters that the penalty leaves free.
+    dof = max(n - float(np.trace(shrunk[:, 1:])), 1.0)
     sigma = float(np.sqrt(np.sum(resid**2) / dof)) if n > 2 else float(np.abs(resid).max())
     return {
         "station_id": station_id,
@@ -131,8 +121,6 @@ def fit_one(station_id: str, ds: pd.Series, y: pd.Series) -> dict | None:
         "y_scale": y_scale,
         "coefficients": [float(b) for b in beta],
         "sigma": sigma,
-        "yearly": bool(yearly),
-        "weekly": bool(weekly),
     }
 
 
@@ -181,7 +169,11 @@ def predict(models: DataFrame, frame: DataFrame) -> DataFrame:
     """yhat with an 80% interval for every frame row of a fitted station.
     The models table has one row per station; the join is on
     ``station_id``."""
-    joined = frame.join(models, "station_id")
+    return _evaluate(frame.join(models, "station_id"))
+
+
+def _evaluate(days: DataFrame) -> DataFrame:
+    """The prediction for each day ``ds`` that stands beside its model."""
     dot = F.aggregate(
         F.zip_with(F.col("coefficients"), _features(F.col("ds")), lambda a, b: a * b),
         F.lit(0.0),
@@ -189,7 +181,7 @@ def predict(models: DataFrame, frame: DataFrame) -> DataFrame:
     )
     yhat = dot * F.col("y_scale") + F.col("y_mean")
     half = F.lit(INTERVAL_Z) * F.col("sigma")
-    return joined.select(
+    return days.select(
         "station_id",
         "ds",
         yhat.alias("yhat"),
@@ -199,8 +191,11 @@ def predict(models: DataFrame, frame: DataFrame) -> DataFrame:
 
 
 def forecast(series: DataFrame, as_of: _dt.date, models: DataFrame | None = None) -> DataFrame:
-    """Rows from ``as_of`` through each station's last history day plus
-    the horizon, stamped with ``run_date``."""
+    """One row per day from ``as_of`` through each station's last history day
+    plus the horizon, whether or not history has the day, stamped with
+    ``run_date``.  A model knows its station's last day, so the series is
+    read once."""
     models = models if models is not None else fit_models(series)
-    frame = future_frame(series).where(F.col("ds") >= F.lit(as_of))
-    return predict(models, frame).withColumn("run_date", F.lit(as_of))
+    end = F.date_add("last_ds", HORIZON_DAYS)
+    ahead = F.when(end >= F.lit(as_of), F.sequence(F.lit(as_of), end))
+    return _evaluate(models.select("*", F.explode(ahead).alias("ds"))).withColumn("run_date", F.lit(as_of))

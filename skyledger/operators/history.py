@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_compact
-from skyledger.functions.documents import field_value, month_days, object_text, observations_variant, text_of
+from skyledger.functions.documents import field_value, month_days, observations_variant, parsed_object, text_of
 from skyledger.schemas import HISTORY_READING_FIELDS, ROLLUP_COLUMNS
 
 LABELS = [("wx_phrase", "forecast_desc"), ("uv_desc", "uv"), ("wdir_cardinal", "wind_direction_cardinal")]
@@ -28,11 +28,11 @@ LABELS = [("wx_phrase", "forecast_desc"), ("uv_desc", "uv"), ("wdir_cardinal", "
 def parseable(docs: DataFrame) -> DataFrame:
     """Documents whose body is a JSON object with an ``observations``
     array, with ``reason`` set for the rest."""
-    parsed = F.try_parse_json(F.col("body"))
+    parsed = parsed_object(F.col("body"))
     arr = observations_variant(parsed)
     return docs.withColumn(
         "reason",
-        F.when(parsed.isNull() | ~object_text(F.col("body")), F.lit("malformed_json")).when(
+        F.when(parsed.isNull(), F.lit("malformed_json")).when(
             arr.isNull(), F.lit("no_observations_array")
         ),
     )
@@ -85,7 +85,7 @@ def history_reading_columns(record: Column) -> list[Column]:
     cols = []
     for raw, col, t in HISTORY_READING_FIELDS:
         value = field_value(record, raw, t)
-        cols.append((value.cast("int") if col in INT_COLUMNS else value).alias(col))
+        cols.append((value.try_cast("int") if col in INT_COLUMNS else value).alias(col))
     return cols
 
 
@@ -138,7 +138,7 @@ def condition_modes(docs: DataFrame) -> DataFrame:
 
 
 def _dec(c: str) -> Column:
-    return F.col(c).cast("decimal(20,6)")
+    return F.col(c).try_cast("decimal(38,12)")
 
 
 def _strict(agg: Column, c: str, skip_nulls: bool = False) -> Column:
@@ -225,20 +225,20 @@ def day_summaries(docs: DataFrame, skip_nulls: bool = False, integers_only: bool
         return F.sum(F.coalesce(value, F.lit(0)))
 
     return flat.groupBy(*DAY_KEYS).agg(
-        F.round(_strict(F.avg(_dec("temperature")), "temperature", skip_nulls), 0).cast("int").alias("temperature"),
+        F.round(_strict(F.avg(_dec("temperature")), "temperature", skip_nulls), 0).try_cast("int").alias("temperature"),
         strict_mean_2("dew_point"),
         strict_mean_2("heat_index"),
         strict_mean_2("relative_humidity"),
         strict_mean_2("pressure"),
         summed("visibility").cast("double").alias("visibility"),
         strict_mean_2("wind_chill"),
-        F.round(_strict(F.avg(_dec("wind_direction")), "wind_direction", skip_nulls), 0).cast("int").alias("wind_direction"),
+        F.round(_strict(F.avg(_dec("wind_direction")), "wind_direction", skip_nulls), 0).try_cast("int").alias("wind_direction"),
         _r2(_zero(F.avg(_dec("gust")))).alias("gust"),
         strict_mean_2("wind_speed"),
         _r2(summed("total_precipitation")).alias("total_precipitation"),
         _r2(_zero(_strict(F.sum(_dec("total_snow")), "total_snow", skip_nulls))).alias("total_snow"),
         strict_mean_2("uv_index"),
-        F.round(_strict(F.avg(_dec("feels_like")), "feels_like", skip_nulls), 0).cast("int").alias("feels_like"),
+        F.round(_strict(F.avg(_dec("feels_like")), "feels_like", skip_nulls), 0).try_cast("int").alias("feels_like"),
     )
 
 

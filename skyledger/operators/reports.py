@@ -98,28 +98,23 @@ def temperature_gauge(view: DataFrame, day: _dt.date) -> DataFrame:
     )
 
 
-def record_lows(view: DataFrame) -> DataFrame:
-    """Each station's all-time minimum temperature (one row per station)."""
-    return view.groupBy("station_id").agg(F.min("temperature").alias("record_low"))
-
-
 def gauge_vs_record(view: DataFrame, day: _dt.date) -> DataFrame:
     """The day's temperature against 120 and the station's record low.
 
-    The record low aggregates the whole history per station; the day's rows
-    are joined to it on ``station_id`` (one row per station on each side)."""
-    t = F.col("temperature")
-    lows = record_lows(view)
-    return (
-        on_day(view, day)
-        .join(lows, "station_id", "left")
-        .select(
-            "station_id",
-            t.alias("current_temp"),
-            (F.lit(120) - t).alias("remaining"),
-            (t - F.col("record_low")).alias("adjusted_temp"),
-            F.col("record_low").alias("min_temp"),
-        )
+    One aggregation of the history gives both: a station has at most one row
+    for the day."""
+    on_it = F.col("date") == F.lit(day)
+    stations = view.groupBy("station_id").agg(
+        F.min("temperature").alias("min_temp"),
+        F.max(F.when(on_it, F.col("temperature"))).alias("current_temp"),
+        F.bool_or(on_it).alias("_reported"),
+    )
+    return stations.where("_reported").select(
+        "station_id",
+        "current_temp",
+        (F.lit(120) - F.col("current_temp")).alias("remaining"),
+        (F.col("current_temp") - F.col("min_temp")).alias("adjusted_temp"),
+        "min_temp",
     )
 
 
@@ -187,6 +182,11 @@ def temperature_vs_uv(view: DataFrame) -> DataFrame:
     return view.select("station_id", "date", "temperature", F.col("uv_index").alias("UV"))
 
 
+def wind_chill_vs_speed(view: DataFrame) -> DataFrame:
+    """Wind chill against wind speed on days with wind."""
+    return view.where(F.col("wind_speed") > 0).select("station_id", "date", "wind_chill", "wind_speed")
+
+
 def lookup_by_date(view: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer date lookups.  ``requests`` has one string column ``date``;
     a request matches only when it is exactly eight digits forming a real

@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import compact_text
 from skyledger.operators.daily_view import latest_copy
 
 
@@ -32,7 +31,3 @@ def series_today(stored: DataFrame, as_of: _dt.date) -> DataFrame:
     return latest_copy(rows, ["station_id"]).select(
         "station_id", F.lit(as_of).alias("date"), "temperature"
     )
-
-
-def compact_series(series: DataFrame) -> DataFrame:
-    return series.select("station_id", compact_text(F.col("date")).alias("date"), "temperature")

@@ -31,8 +31,8 @@ from skyledger.sources.tables import daily_files, day_docs, stations
 
 
 def refresh_export(spark: SparkSession, table: DataFrame, path: str) -> None:
-    """Append the station-days the CSV export lacks (all of them when it
-    does not exist yet)."""
+    """Bring the CSV export in line with the table: append the station-days it
+    lacks, or write it anew when it is absent or a day it holds was revised."""
     as_float = table.select(
         *[F.col(c).cast("float").alias(c) if c in FLOAT_MEASURES else F.col(c) for c in ROLLUP_COLUMNS]
     )
@@ -40,9 +40,12 @@ def refresh_export(spark: SparkSession, table: DataFrame, path: str) -> None:
     cols = ["station_id", *ex.CELL_COLUMNS]
     mode = "overwrite"
     if csv_sink.exists(spark, path):
-        held = csv_sink.read_csv(spark, path, ", ".join(f"{c} string" for c in cols)).select("station_id", "date")
-        rows = rows.join(held, ["station_id", "date"], "left_anti")
-        mode = "append"
+        held = csv_sink.read_csv(spark, path, ", ".join(f"{c} string" for c in cols))
+        held = held.select("station_id", "date", F.xxhash64(*cols).alias("_held"))
+        same_day = rows.select("station_id", "date", F.xxhash64(*cols).alias("_now")).join(held, ["station_id", "date"])
+        if same_day.where("_now != _held").isEmpty():
+            rows = rows.join(held, ["station_id", "date"], "left_anti")
+            mode = "append"
     lines = rows.orderBy("_day", "station_id").select(ex.nonnumeric_quoted_line(cols).alias("value"))
     csv_sink.write_lines(lines, path, ",".join(f'"{c}"' for c in cols), mode)
 

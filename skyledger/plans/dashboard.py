@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.dates import month_bound
+from skyledger.functions.dates import compact_day, month_bound
 from skyledger.operators import reports, series
 from skyledger.operators.daily_view import daily_view
 from skyledger.settings import resolve_as_of
@@ -114,6 +114,10 @@ def temperature_vs_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.temperature_vs_uv(_view(spark, tables_dir))
 
 
+def wind_chill_vs_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.wind_chill_vs_speed(_view(spark, tables_dir))
+
+
 def monthly_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_temperature_range(_view(spark, tables_dir))
 
@@ -134,9 +138,11 @@ def lookup_by_date(spark: SparkSession, tables_dir: str, requests: DataFrame) ->
 
 
 def lookup_dates(spark: SparkSession, tables_dir: str, requested: list[str]) -> DataFrame:
-    """Date lookup for a list of request texts held by the caller."""
+    """Date lookup for a list of request texts held by the caller.  Only the
+    requested days are read from the stored table."""
     requests = spark.createDataFrame([(str(r),) for r in requested], "date string")
-    return lookup_by_date(spark, tables_dir, requests)
+    days = {day for r in requested if (day := compact_day(str(r)))}
+    return reports.lookup_by_date(_view(spark, tables_dir, days=sorted(days)), requests)
 
 
 def series_all(spark: SparkSession, tables_dir: str) -> DataFrame:

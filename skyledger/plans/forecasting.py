@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import forecast as fc
 from skyledger.operators.daily_view import daily_view
-from skyledger.operators.series import series_all
 from skyledger.settings import fresh_run_dir, resolve_as_of
 from skyledger.sources.tables import daily_files
-from skyledger.sinks.tables import clustered
+from skyledger.sinks.tables import balanced
 
 FORECAST_SCHEMA = "station_id string, ds date, yhat double, yhat_lower double, yhat_upper double, run_date date"
 
 
 def _series(spark, tables_dir) -> DataFrame:
-    return series_all(daily_view(daily_files(spark, tables_dir)))
+    view = daily_view(daily_files(spark, tables_dir))
+    return view.where(F.col("temperature").isNotNull()).select("station_id", "date", "temperature")
 
 
 def forecast_future_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def publish_forecast(spark: SparkSession, rows: DataFrame, out: str) -> DataFram
     path = os.path.join(out, "forecast")
     (
         rows.withColumn("date", F.col("run_date"))
-        .transform(clustered("date"))
+        .transform(balanced("date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")

@@ -19,12 +19,15 @@ from skyledger.sinks import daily_table
 from skyledger.sinks import tables as sink
 from skyledger.sinks.storage import table_exists
 from skyledger.sources.tables import daily_files, day_docs, stations
-from skyledger.sinks.tables import clustered
+from skyledger.sinks.tables import balanced
 
 
 def merged_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolled-up days of the landed documents over the stored view."""
-    rolled = dd.daily_rollup(day_docs(spark, tables_dir))
+    checkpoint_root(spark)
+    # Several steps of an upsert read the merged rows; the bodies are parsed
+    # for the first of them only.
+    rolled = dd.daily_rollup(day_docs(spark, tables_dir)).checkpoint(eager=True)
     stored = widen(daily_view(daily_files(spark, tables_dir)))
     return prefer(rolled, stored, "rollup", "stored")
 
@@ -60,17 +63,17 @@ def fill_missing_dates(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, start=None, as_of=None
 ) -> DataFrame:
     """Roll up the landed documents of missing station-days and append them
-    to the fill table ``<out>/filled`` (read together with the stored table
-    when looking for gaps, so a second run finds nothing).  Returns the rows
-    this run appended."""
+    to the daily table ``<out>/daily``, which starts from the stored rows.
+    Days that the table holds are no gaps, so a second run finds nothing.
+    Returns the rows this run appended."""
     out = out_dir or fresh_run_dir(spark, "fill_missing_dates")
     start, as_of = resolve_gap_start(spark, start), resolve_as_of(spark, as_of)
-    filled_path = os.path.join(out, "filled")
-    stored = daily_files(spark, tables_dir).select("station_id", "date")
-    if table_exists(spark, filled_path):
-        held = spark.read.parquet(filled_path).select("station_id", F.date_format("date", "yyyyMMdd").alias("date"))
-        stored = stored.unionByName(held)
-    gaps = mt.missing_dates(stations(spark, tables_dir), stored, start, as_of).select(
+    table = os.path.join(out, "daily")
+    if not table_exists(spark, table):
+        stored = widen(daily_view(daily_files(spark, tables_dir)))
+        daily_table.replace(stored.withColumn("origin", F.lit("stored")), table)
+    held = daily_table.read(spark, table).select("station_id", F.date_format("date", "yyyyMMdd").alias("date"))
+    gaps = mt.missing_dates(stations(spark, tables_dir), held, start, as_of).select(
         "station_id", F.col("date_text").alias("req_date")
     )
     # Only documents of missing station-days are parsed.
@@ -78,7 +81,7 @@ def fill_missing_dates(
     rows = dd.daily_rollup(docs).select(*ROLLUP_COLUMNS)
     checkpoint_root(spark)
     rows = rows.checkpoint(eager=True)
-    sink.append_all(rows, filled_path)
+    daily_table.append_new(spark, rows.withColumn("origin", F.lit("rollup")), table)
     return rows
 
 
@@ -116,7 +119,7 @@ def repair_date_type(spark: SparkSession, tables_dir: str, out_dir: str | None =
     repaired = mt.repair_date_text(daily_files(spark, tables_dir))
     (
         repaired.withColumn("source_file", F.col("file_path"))
-        .transform(clustered("source_file"))
+        .transform(balanced("source_file"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")

@@ -17,7 +17,7 @@ from skyledger.operators.daily_view import daily_view
 from skyledger.operators.merge import widen
 from skyledger.schemas import DAY_DOC_SCHEMA, SNAPSHOT_SCHEMA
 from skyledger.settings import checkpoint_root
-from skyledger.sources.tables import daily_files
+from skyledger.sources.tables import accept_repeated_keys, daily_files
 from skyledger.streaming import csv_stream, daily_stream, snapshot_stream
 
 
@@ -28,6 +28,7 @@ def _checkpoint(spark, checkpoint, job, out):
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
+    accept_repeated_keys(spark)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 

@@ -72,12 +72,15 @@ READING_FIELDS: list[tuple[str, str, T.DataType]] = [
     ("feels_like", "feels_like", T.IntegerType()),
 ]
 
+# Daily summaries take any JSON number, fractions included.
+ROLLUP_READING_FIELDS = [
+    (raw, col, T.DoubleType() if isinstance(t, T.IntegerType) else t) for raw, col, t in READING_FIELDS
+]
+
 # The historical documents carry hourly precipitation instead of the
-# running total, and any JSON number counts as a number there (integer
-# columns included); every other field is read the same way.
+# running total; every other field is read as in daily summaries.
 HISTORY_READING_FIELDS = [
-    ("precip_hrly" if raw == "precip_total" else raw, col, T.DoubleType() if isinstance(t, T.IntegerType) else t)
-    for raw, col, t in READING_FIELDS
+    ("precip_hrly" if raw == "precip_total" else raw, col, t) for raw, col, t in ROLLUP_READING_FIELDS
 ]
 
 READING_COLUMNS = [col for _, col, _ in READING_FIELDS]

@@ -2,7 +2,8 @@
 
 On a cluster the session comes from ``spark-submit`` and its settings; this
 helper only fills in what the jobs rely on when a setting is absent: UTC
-session time, adaptive execution with skew-join handling, and ANSI mode.
+session time, adaptive execution with skew-join handling, ANSI mode, JSON
+objects with repeated keys, and checkpoints that go when nothing uses them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -55,8 +55,6 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_CONF, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
@@ -76,10 +74,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         if not current:
             current = os.path.join(output_root(spark), "skyledger-checkpoints")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
-    if current.startswith("file:"):
-        current = current[len("file:"):]
     return current.rstrip("/")

@@ -37,14 +37,18 @@ def write_lines(lines: DataFrame, path: str, header: str, mode: str = "overwrite
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Headered CSV with minimal quoting (Spark writes one header per part)."""
-    df.write.mode(mode).option("header", "true").csv(path)
+    df.write.mode(mode).option("header", "true").option("escape", '"').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an export back; empty quoted cells stay empty strings."""
+    """Read an export back; empty quoted cells stay empty strings, and cells
+    may hold quotes, backslashes and line breaks."""
     return (
         spark.read.option("header", "true")
         .option("nullValue", "\u0000")
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
         .schema(schema)
         .csv(path)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.schemas import ROLLUP_COLUMNS
 from skyledger.settings import checkpoint_root
 from skyledger.sinks.storage import table_exists
-from skyledger.sinks.tables import clustered
+from skyledger.sinks.tables import balanced
 
 MERGED_DDL = ", ".join(
     [
@@ -60,7 +60,7 @@ def read(spark: SparkSession, path: str, with_origin: bool = True) -> DataFrame:
 def replace(df: DataFrame, path: str) -> None:
     (
         with_month(df)
-        .transform(clustered(PARTITION))
+        .transform(balanced(PARTITION))
         .sortWithinPartitions(PARTITION, "date", "station_id")
         .write.mode("overwrite")
         .partitionBy(PARTITION)
@@ -95,7 +95,7 @@ def upsert(spark: SparkSession, merged: DataFrame, path: str) -> None:
     # replaced.
     rows = with_month(merged).join(changed, PARTITION, "left_semi").checkpoint(eager=True)
     (
-        rows.transform(clustered(PARTITION))
+        rows.transform(balanced(PARTITION))
         .sortWithinPartitions(PARTITION, "date", "station_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -113,7 +113,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str) -> None:
         new = df.join(held, ["station_id", "date"], "left_anti")
     (
         with_month(new)
-        .transform(clustered(PARTITION))
+        .transform(balanced(PARTITION))
         .sortWithinPartitions(PARTITION, "date", "station_id")
         .write.mode("append")
         .partitionBy(PARTITION)

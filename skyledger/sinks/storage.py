@@ -18,25 +18,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A written dataset exists when its folder holds a success marker or
-    any data file."""
+    """A dataset exists when its folder holds data or a success marker; what
+    a write has begun but not committed does not count."""
     if not path_exists(spark, path):
         return False
     fs, p = _fs_path(spark, path)
-    return len(list(fs.listStatus(p))) > 0
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return any(n == "_SUCCESS" or n[0] not in "._" for n in names)
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Data files below ``path`` (recursive).  Used for file listings whose
-    size is the number of files, not rows."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    it = fs.listFiles(p, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().toString()
-        if name.endswith(suffix) and "/_" not in name and "/." not in name:
-            out.append(name)
-    return out
+def write_finished(spark: SparkSession, path: str) -> bool:
+    """The last write of the whole dataset went through to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")

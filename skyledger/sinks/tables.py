@@ -3,31 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from skyledger.sinks.storage import table_exists
+from pyspark.sql import functions as F
 
 
 def clustered(*cols: str):
-    """A transform hashing rows by the output partition columns into as
-    many tasks as the session has cores: each partition value is written
-    as one file, and all cores write.  The explicit count keeps adaptive
-    execution from merging a small write into one task."""
+    """A transform that brings the rows of each output file together.  For
+    keys whose groups are small by nature, such as one document's lines."""
+    return lambda df: df.repartition(*cols)
 
-    def apply(df: DataFrame) -> DataFrame:
-        try:
-            n = df.sparkSession.sparkContext.defaultParallelism
-        except Exception:
-            n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(n, *cols)
 
-    return apply
+def balanced(*cols: str):
+    """A transform that groups rows by the output partition columns.
+    Adaptive execution splits a large partition between several tasks and
+    merges small ones, so neither makes a slow task or many small files."""
+    return lambda df: df.hint("rebalance", *[F.col(c) for c in cols])
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        df = df.transform(clustered(*partition_by))
+        df = df.transform(balanced(*partition_by))
         writer = df.write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
 
@@ -35,7 +31,7 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay."""
     (
-        df.transform(clustered(*partition_by))
+        df.transform(balanced(*partition_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -43,34 +39,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def append_new(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Append the rows of ``df`` whose ``keys`` the table lacks, so that a
-    rerun adds nothing.  Returns the rows that were appended (lazily, as
-    computed before the write)."""
-    new = df
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys).distinct()
-        new = df.join(existing, keys, "left_anti")
-    writer = new.write.mode("append")
-    if partition_by:
-        writer = new.transform(clustered(*partition_by)).write.mode("append").partitionBy(*partition_by)
-    writer.parquet(path)
-    return new
-
-
-def append_all(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Plain append without deduplication (reruns duplicate rows)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
 
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Rejected inputs with their reason, replacing an earlier run's."""

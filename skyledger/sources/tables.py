@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,21 +20,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has
-    cores (a small file with few row groups) over all of them, hashing on
-    a unique ``key``, so that CPU-heavy parsing runs in parallel.  A large
-    input already yields many partitions and is returned unchanged,
-    without a shuffle."""
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as is.
-        return df
-    if current < target:
-        return df.repartition(target, key)
-    return df
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take objects that name a key twice (the
+    last value counts), as JSON allows, instead of rejecting the document."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,12 +33,14 @@ def daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed daily documents, one row per landing."""
-    return spread(read_table(spark, tables_dir, "day_docs"), "doc_id")
+    accept_repeated_keys(spark)
+    return read_table(spark, tables_dir, "day_docs")
 
 
 def month_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed monthly historical documents, one row per document."""
-    return spread(read_table(spark, tables_dir, "month_docs"), "doc_id")
+    accept_repeated_keys(spark)
+    return read_table(spark, tables_dir, "month_docs")
 
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,19 +53,3 @@ def snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "extract_rows")
-
-
-def read_json_documents(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Landed JSON files under ``path`` with a declared schema (one JSON
-    document per line; use ``multiLine`` data for pretty-printed files)."""
-    return spark.read.schema(schema).json(path)
-
-
-def read_text_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Whole files as text with their path, for documents that must be
-    validated before they are parsed."""
-    return (
-        spark.read.option("wholetext", "true")
-        .text(path)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    )

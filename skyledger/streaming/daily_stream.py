@@ -6,7 +6,9 @@ partitioned by month that also keeps, per station-day, the
 ``(landed_at, doc_id)`` of the landing it came from; only the month
 partitions a batch touches are rewritten.  Merging keeps the larger
 ``(landed_at, doc_id)``, so replaying a batch or a restart from the
-checkpoint yields the same table, and late landings (months after the
+checkpoint yields the same table.  A batch's merged rows are kept beside the
+stream's checkpoint before any partition is replaced; if that is cut short,
+the restarted batch writes the same rows again.  Late landings (months after the
 day) revise old days: there is no watermark.
 
 An optional starting table (the stored daily rows) seeds the table; a
@@ -24,8 +26,8 @@ from skyledger.operators import day_documents as dd
 from skyledger.schemas import ROLLUP_COLUMNS
 from skyledger.settings import checkpoint_root
 from skyledger.sinks.daily_table import PARTITION, with_month
-from skyledger.sinks.storage import table_exists
-from skyledger.sinks.tables import clustered
+from skyledger.sinks.storage import table_exists, write_finished
+from skyledger.sinks.tables import balanced
 
 STATE_COLUMNS = ROLLUP_COLUMNS + ["origin", "_rank", "_landed_at", "_doc_id"]
 STATE_DDL = (
@@ -50,10 +52,34 @@ def seed(spark: SparkSession, stored: DataFrame, path: str) -> None:
         F.lit(None).cast("timestamp").alias("_landed_at"),
         F.lit(None).cast("bigint").alias("_doc_id"),
     )
-    with_month(rows).transform(clustered(PARTITION)).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    with_month(rows).transform(balanced(PARTITION)).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+
+
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, path: str, quarantine: str, batch_id: int, merged_path: str
+) -> None:
+    """Merge one batch of landings into the table.  ``merged_path`` holds the
+    rows of the latest batch."""
+    held_batch = None
+    if write_finished(spark, merged_path):
+        held_batch = spark.read.parquet(merged_path).select("_batch").first()
+    if not held_batch or held_batch[0] != batch_id:
+        merged = merged_rows(spark, batch, path, quarantine, batch_id)
+        merged.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(merged_path)
+    # The first write is of the whole table, which marks it as finished.
+    replaced = "dynamic" if table_exists(spark, path) else "static"
+    (
+        with_month(spark.read.parquet(merged_path).select(*STATE_COLUMNS))
+        .transform(balanced(PARTITION))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", replaced)
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, path: str, quarantine: str, batch_id: int) -> None:
+def merged_rows(spark: SparkSession, batch: DataFrame, path: str, quarantine: str, batch_id: int) -> DataFrame:
+    """All rows of the months that the batch touches, revised by it."""
     checkpoint_root(spark)
     per_doc = dd.document_pass(batch).checkpoint(eager=True)
     rejects = per_doc.where(F.col("reason").isNotNull()).select("doc_id", "station_id", "req_date", "path", "reason")
@@ -76,17 +102,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str, quarantine: st
         F.struct(*[c for c in STATE_COLUMNS if c not in ("station_id", "date")]),
         F.struct("_rank", "_landed_at", "_doc_id"),
     ).alias("_b")
-    merged = pool.groupBy("station_id", "date").agg(best).select("station_id", "date", "_b.*")
-    # Materialise before the partitions it was read from are replaced.
-    merged = merged.checkpoint(eager=True)
-    (
-        with_month(merged.select(*STATE_COLUMNS))
-        .transform(clustered(PARTITION))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    return pool.groupBy("station_id", "date").agg(best).select("station_id", "date", "_b.*").select(*STATE_COLUMNS)
 
 
 def start(
@@ -102,10 +118,10 @@ def start(
     documents go to ``<out>/quarantine/batch=<id>``."""
     path = os.path.join(out, "daily")
     quarantine = os.path.join(out, "quarantine")
-    if stored is not None and not table_exists(spark, path):
+    if stored is not None and not write_finished(spark, path):
         seed(spark, stored, path)
     writer = landed.writeStream.foreachBatch(
-        lambda df, batch_id: merge_batch(spark, df, path, quarantine, batch_id)
+        lambda df, batch_id: merge_batch(spark, df, path, quarantine, batch_id, os.path.join(checkpoint, "merged"))
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -31,6 +31,7 @@ JOBS = {
     "humidity_vs_pressure": dashboard.humidity_vs_pressure,
     "temperature_vs_uv": dashboard.temperature_vs_uv,
     "daily_all": dashboard.daily_all,
+    "wind_chill_vs_speed": dashboard.wind_chill_vs_speed,
     "daily_today": dashboard.daily_today,
     "series_all": dashboard.series_all,
     "series_past_year": dashboard.series_past_year,

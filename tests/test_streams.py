@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import day_documents as dd
 from skyledger.plans import exports, maintenance, streams
 from skyledger.sources.tables import day_docs, read_table
-from skyledger.streaming import snapshot_stream
+from skyledger.streaming import daily_stream, snapshot_stream
 from tests.conftest import rows_of, tables
 
 SF = "sf0.001"
@@ -72,3 +72,18 @@ def test_snapshot_stream_loads_each_delivery_once(spark, scratch):
     assert rows_of(target.read()) == want
     archived = [d for d in os.listdir(os.path.join(out, "archive")) if d.startswith("station=")]
     assert archived
+
+
+def test_a_month_rewrite_cut_short_is_repeated(spark, scratch):
+    base = os.path.join(scratch, "stream_cut")
+    table, quarantine, merged = (os.path.join(base, p) for p in ("daily", "quarantine", "merged"))
+    docs = day_docs(spark, tables(SF))
+    early, late = docs.where("doc_id % 2 = 0"), docs.where("doc_id % 2 = 1")
+    daily_stream.merge_batch(spark, early, table, quarantine, 0, merged)
+    daily_stream.merge_batch(spark, late, table, quarantine, 1, merged)
+    whole = rows_of(daily_stream.read_state(spark, table))
+    # As if the job had stopped after it emptied a month.
+    month = sorted(d for d in os.listdir(table) if d.startswith("month="))[-1]
+    os.rename(os.path.join(table, month), os.path.join(base, "lost"))
+    daily_stream.merge_batch(spark, late, table, quarantine, 1, merged)
+    assert rows_of(daily_stream.read_state(spark, table)) == whole
