@@ -27,7 +27,7 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 COMMON_END = "\u0530"
 
 #: Units kept in memory per Python worker; about 200 bytes each.
-MEMO_UNITS = 600_000
+MEMO_UNITS = 250_000
 
 _CUT = re.compile(r" (?=\S)")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.llm.batches import send_texts_in_small_batches
 from skyledger.llm.samples import bounded_sample, held_out
 
 #: Families by ISO 639-1 code.  A language not listed is a family of its own.
@@ -108,6 +109,7 @@ def learn_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
 
     Uses ``text`` and ``lang`` alone, from rows that are not held out.  None
     if no row has both."""
+    send_texts_in_small_batches(docs.sparkSession)
     known = docs.select("doc_id", "text", "lang").filter(~held_out() & F.col("text").rlike(r"\p{L}"))
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     ``und`` and 0 where the text is null or has no letter, and everywhere if
     there is no model.  Columns of these names are replaced; repeated rows
     get the same answer."""
+    send_texts_in_small_batches(docs.sparkSession)
     kept = docs.select(*[c for c in docs.columns if c not in ("lang_pred", "score")])
     schema = StructType(list(kept.schema.fields)).add("lang_pred", "string").add("score", "double")
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import settings
+from skyledger.llm.batches import send_texts_in_small_batches
 from skyledger.llm.components import components
 
 #: Pairs link when 100 * intersection >= PERCENT * union.
@@ -26,7 +27,7 @@ WORDS = 3
 
 #: Shingles that one task compares at most, about; larger clusters are
 #: compared block by block.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 #: A table of up to so many rows of two numbers is sent to all executors.
 BROADCAST_ROWS = 1_000_000
@@ -144,7 +145,8 @@ def linked_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
         both = len(np.intersect1d(sets[0], sets[1], assume_unique=True))
         return np.array([0, 0 if 100 * both >= percent * (sizes.sum() - both) else 1])
     _, token = np.unique(np.concatenate(sets), return_inverse=True)
-    of = np.repeat(np.arange(len(sets)), sizes)
+    token = token.astype(np.int32)
+    of = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     order = np.argsort(token, kind="stable")
     holders, starts = of[order], np.searchsorted(token[order], np.arange(token.max() + 2))
     own = np.split(token, np.cumsum(sizes)[:-1])
@@ -187,6 +189,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     rows link like other copies, rows without ``doc_id`` with nothing but
     copies.  Other columns are left out."""
     settings.checkpoint_root(docs.sparkSession)
+    send_texts_in_small_batches(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

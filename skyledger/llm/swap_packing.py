@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import settings
+from skyledger.llm.batches import send_texts_in_small_batches
 from skyledger.llm.encoding import default_tokenizer, id_bytes
 
 CAPACITY = 2048
@@ -194,6 +195,7 @@ def packed_documents(docs: DataFrame, tokenizer: str | None = None, capacity: in
     ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.  The
     ids themselves follow from :func:`token_pieces`."""
     settings.checkpoint_root(docs.sparkSession)
+    send_texts_in_small_batches(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer, capacity)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(digests.checkpoint(), capacity)
