@@ -17,6 +17,9 @@ from skyledger.llm import language_families, line_spread, shingle_join, swap_pac
 #: Below this score no language fits, so the text is rejected.
 MIN_LANGUAGE_SCORE = 0.2
 
+#: Near copies share at least this percentage of their runs of so many words.
+COPY_PERCENT, COPY_WORDS = 80, 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the model knows.  Texts that are null or
@@ -40,7 +43,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the least id."""
-    groups = shingle_join.link_documents(docs)
+    groups = shingle_join.link_documents(docs, percent=COPY_PERCENT, words=COPY_WORDS)
     others = groups.filter("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 

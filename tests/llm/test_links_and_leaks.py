@@ -13,22 +13,22 @@ from skyledger.llm import components, line_spread, phrase_fingerprints, shingle_
 from tests.llm.rows import documents, odd_rows
 
 
-def plain_set(text):
+def plain_set(text, size=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    if len(words) < 3:
+    if len(words) < size:
         return {tuple(words)} if words else set()
-    return {tuple(words[k : k + 3]) for k in range(len(words) - 2)}
+    return {tuple(words[k : k + size]) for k in range(len(words) - size + 1)}
 
 
-def plain_components(rows):
-    sets = [(i, plain_set(t)) for i, t, *_ in rows if i is not None]
+def plain_components(rows, percent=90, size=3):
+    sets = [(i, plain_set(t, size)) for i, t, *_ in rows if i is not None]
     root = {i: i for i, _ in sets}
     changed = True
     while changed:
         changed = False
         for i, a in sets:
             for j, b in sets:
-                if a and b and root[i] != root[j] and 100 * len(a & b) >= 90 * len(a | b):
+                if a and b and root[i] != root[j] and 100 * len(a & b) >= percent * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
                     changed = True
     return {i: (len(s), root[i]) for i, s in sets}
@@ -56,6 +56,14 @@ def test_links_are_those_of_all_pairs(spark):
             assert (r.n_shingles, r.component_id) == expected[r.doc_id], r
 
 
+def test_looser_links_of_longer_runs_are_those_of_all_pairs(spark):
+    rows = edited_copies(6) + odd_rows()
+    found = shingle_join.link_documents(documents(spark, rows), percent=80, words=5).collect()
+    expected = plain_components(rows, 80, 5)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == expected
+    assert expected != plain_components(rows)
+
+
 def test_blocks_of_a_large_cluster_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 300)
     monkeypatch.setattr(shingle_join, "BROADCAST_ROWS", 0)

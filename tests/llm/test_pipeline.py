@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from tests.conftest import tables
+from tests.llm.rows import documents
 
 
 def test_stages_keep_their_columns_and_only_drop_rows(spark):
@@ -27,3 +28,11 @@ def test_stages_take_odd_tables(spark, scratch):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, folder).count() == 0
+
+
+def test_copies_with_one_word_in_fifty_changed_go(spark):
+    words = [f"w{k}" for k in range(50)]
+    rows = [(1, " ".join(words), "en", "a"), (2, " ".join([*words[:25], "other", *words[26:]]), "en", "b")]
+    rows += [(3, " ".join([*words[:15], "other", *words[16:30], "more", *words[31:]]), "en", "b")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
