@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from skyledger import settings
 from skyledger.llm import language_families, line_spread, shingle_join, swap_packing, template_leaks
 
-#: Below this score no language fits, so the text is rejected.
-MIN_LANGUAGE_SCORE = 0.2
-
 #: Near copies share at least this percentage of their runs of so many words.
 COPY_PERCENT, COPY_WORDS = 80, 5
 
@@ -25,9 +22,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents in a language that the model knows.  Texts that are null or
     have no letter go, and so do those that fit no language."""
     model = language_families.learn_languages(docs)
-    found = language_families.identify_languages(docs, model)
-    known = (F.col("lang_pred") != language_families.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.filter(known).select(docs.columns)
+    found = language_families.identify_languages(docs, model, language_families.MIN_FIT)
+    return found.filter(F.col("lang_pred") != language_families.UNDETERMINED).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,6 +38,10 @@ BUCKETS = 4096
 
 UNDETERMINED = "und"
 
+#: A text fits a language if it is likelier there than in evenly spread
+#: trigrams.  Held-out texts reach 0.6 and more, other languages -0.6 and less.
+MIN_FIT = 0.0
+
 #: Lower-case letters and the bytes of other characters stay; the rest is space.
 _LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
 
@@ -84,6 +88,8 @@ class LanguageModel:
                 self.pairs[a, b] = len(weights)
                 weights.append(linear_svm(profiles[among], own[among] == a))
         self.weights = np.array(weights, np.float32).T
+        # A tenth is spread evenly, for trigrams that the sample lacks.
+        self.gains = {x: np.log(0.9 * BUCKETS * (profiles[own == x] ** 2).mean(0) + 0.1) for x in sorted(set(own))}
 
     def predict(self, profiles: np.ndarray) -> tuple[list[str], np.ndarray]:
         """The language of each profile and how sure both steps are, 0 to 1."""
@@ -103,6 +109,11 @@ class LanguageModel:
             scores[k] = sure(row[best]) * sure(votes[language] if len(members) > 1 else 20)
         return found, scores
 
+    def fit(self, profiles: np.ndarray, languages: list[str]) -> np.ndarray:
+        """How much likelier each text's trigrams are in its language than
+        spread evenly: the mean logarithm, whatever the text's length."""
+        return np.array([row**2 @ self.gains[x] for row, x in zip(profiles, languages)])
+
 
 def learn_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Fit on at most about ``per_language`` rows of each ``lang``.
@@ -124,11 +135,12 @@ def learn_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
     return LanguageModel(np.array([np.frombuffer(p, np.float16) for _, p in rows], np.float32), [x for x, _ in rows])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None, min_fit: float | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` added.
 
     ``und`` and 0 where the text is null or has no letter, and everywhere if
-    there is no model.  Columns of these names are replaced; repeated rows
+    there is no model.  With ``min_fit``, also where the text fits its nearest
+    language less than that, as one in a language unknown to the model does.  Columns of these names are replaced; repeated rows
     get the same answer."""
     send_texts_in_small_batches(docs.sparkSession)
     kept = docs.select(*[c for c in docs.columns if c not in ("lang_pred", "score")])
@@ -142,10 +154,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 found, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
                 able = [k for k, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
                 if able:
-                    names, sure = model.predict(np.array([trigram_profile(texts[k]) for k in able]))
-                    scores[able] = sure
-                    for k, name in zip(able, names):
-                        found[k] = name
+                    profiles = np.array([trigram_profile(texts[k]) for k in able])
+                    names, sure = model.predict(profiles)
+                    fits = np.full(len(able), True) if min_fit is None else model.fit(profiles, names) >= min_fit
+                    scores[able] = np.where(fits, sure, 0)
+                    for k, name, fit in zip(able, names, fits):
+                        found[k] = name if fit else UNDETERMINED
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(found, pa.string()), pa.array(scores)], schema.names
                 )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from skyledger.llm.samples import held_out
 from tests.conftest import tables
 from tests.llm.rows import documents
 
@@ -36,3 +39,18 @@ def test_copies_with_one_word_in_fifty_changed_go(spark):
     rows += [(3, " ".join([*words[:15], "other", *words[16:30], "more", *words[31:]]), "en", "b")]
     kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_only_texts_in_unknown_languages_go(spark):
+    folder = tables("sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    unknown = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+    ]
+    rows = spark.createDataFrame([(-1 - k, t, None, "a", len(t)) for k, t in enumerate(unknown)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(rows), folder).checkpoint()
+    assert kept.filter("doc_id < 0").count() == 0
+    clean = docs.filter(held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    assert clean.count() > 100 and clean.join(kept, "doc_id", "left_anti").count() == 0
