@@ -26,10 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.filter(F.col("lang_pred") != language_families.UNDETERMINED).select(docs.columns)
 
 
-def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without cross-site boilerplate.  A document goes if nothing but
-    boilerplate was in it."""
-    found = line_spread.drop_boilerplate(docs)
+def _without_repeats(docs: DataFrame, **rules: bool) -> DataFrame:
+    """Texts without boilerplate.  A document goes if nothing else was in it."""
+    found = line_spread.drop_boilerplate(docs, **rules)
     changed = F.col("lines_removed") > 0
     found = found.filter(~changed | (F.trim("text") != ""))
     return found.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(
@@ -37,11 +36,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     )
 
 
+def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts without the lines that many sites share.  Passages on few sites
+    stay for now, so that copies of whole documents are still seen as such."""
+    return _without_repeats(docs, passages=False)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id."""
+    """One document of each group of near copies: the one with the least id.
+    Then passages that otherwise different documents share stay in one only."""
     groups = shingle_join.link_documents(docs, percent=COPY_PERCENT, words=COPY_WORDS)
-    others = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = groups.filter("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return _without_repeats(kept, lines=False)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

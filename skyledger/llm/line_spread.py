@@ -4,10 +4,15 @@ A HyperLogLog sketch per line counts the sites it appears on.  Sketches
 merge in partial aggregation, so a line that occurs everywhere costs one
 small row per task.  A sketch can be off by a few sites; lines near the
 threshold are therefore counted exactly before anything is removed.
+
+A short line may be on a few sites by chance, a long passage is not.  So a
+line of many words is repeated as soon as a second site has it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +21,9 @@ from skyledger import settings
 #: A line on at least this many sites is boilerplate.
 MIN_SITES = 5
 
+#: A line of more words than this is a passage: one on two sites is repeated.
+PASSAGE_WORDS = 50
+
 #: log2 of the sketch size, and the share by which an estimate may be off:
 #: over five standard errors of 1.04 / sqrt(2^10).
 SKETCH_LOG2 = 10
@@ -50,10 +58,22 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return wide.unionByName(exact)
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
+def repeated_passages(lines: DataFrame) -> DataFrame:
+    """``line_hash`` of the lines on two sites or more, exactly."""
+    ends = lines.groupBy("line_hash").agg(F.min("site").alias("one"), F.max("site").alias("other"))
+    return ends.filter("one != other").select("line_hash")
+
+
+def drop_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, lines: bool = True, passages: bool = True
+) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and the ``site`` column) without the
     boilerplate in its texts, with ``lines_removed`` added.
 
+    Boilerplate is any line on ``min_sites`` sites, and any of more than
+    ``PASSAGE_WORDS`` words on two.  ``lines`` and ``passages`` turn off one of
+    these rules.
+
     A boilerplate line stays where it occurs first, by ``doc_id`` and place in
     the text, so a document that was copied to many sites keeps one whole
     copy.  A text may end up empty.  Null and blank texts stay as they are,
@@ -64,12 +84,16 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN
     places = docs.select(
         "doc_id", F.coalesce(F.col(site), F.lit("")).alias("site"), F.posexplode(F.split("text", "\n"))
     )
-    lines = (
-        places.select("doc_id", "site", "pos", line_key(F.col("col")).alias("line_hash"))
+    is_passage = F.regexp_count("col", F.lit(r"\S+")) > PASSAGE_WORDS
+    held = (
+        places.filter(F.lit(lines) | is_passage)
+        .select("doc_id", "site", "pos", line_key(F.col("col")).alias("line_hash"), is_passage.alias("passage"))
         .filter(F.col("line_hash").isNotNull())
         .checkpoint()
     )
-    found = lines.join(boilerplate_lines(lines, min_sites), "line_hash")
+    rules = [boilerplate_lines(held, min_sites)] if lines else []
+    rules += [repeated_passages(held.filter("passage"))] if passages else []
+    found = held.join(reduce(DataFrame.union, rules).distinct(), "line_hash")
     place = F.struct("doc_id", "pos")
     first = found.filter(F.col("doc_id").isNotNull()).groupBy("line_hash").agg(F.min(place).alias("first"))
     removed = (

@@ -96,6 +96,17 @@ def test_lines_on_many_sites_go_but_for_the_first(spark):
             assert texts[i] == (text, 0)
 
 
+def test_passages_on_two_sites_go_but_for_the_first(spark):
+    long, short = (" ".join(f"{name}{k}" for k in range(size)) for name, size in (("long", 51), ("short", 50)))
+    rows = [(k, f"own {k}\n{long}\n{short}", "en", site) for k, site in enumerate("aab")]
+    rows += [(5 + k, f"{long} one site\nown {k}", "en", "a") for k in range(3)] + odd_rows()
+    found = line_spread.drop_boilerplate(documents(spark, rows)).collect()
+    texts = {r.doc_id: (r.text, r.lines_removed) for r in found}
+    assert len(found) == len(rows)
+    assert texts[1] == (f"own 1\n{short}", 1) and texts[2] == (f"own 2\n{short}", 1)
+    assert all(texts[i] == (text, 0) for i, text, *_ in rows if i not in (1, 2, None))
+
+
 def test_site_threshold_is_exact(spark):
     lines = [(h, f"s{k}") for h in range(200) for k in range(h % 12 + 1) for _ in range(3)]
     found = line_spread.boilerplate_lines(spark.createDataFrame(lines, "line_hash long, site string"), 5)

@@ -54,3 +54,12 @@ def test_only_texts_in_unknown_languages_go(spark):
     assert kept.filter("doc_id < 0").count() == 0
     clean = docs.filter(held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     assert clean.count() > 100 and clean.join(kept, "doc_id", "left_anti").count() == 0
+
+
+def test_passages_go_after_copies_of_whole_documents(spark):
+    passage = " ".join(f"shared{k}" for k in range(60))
+    own = [" ".join(f"own{i}x{k}" for k in range(40)) for i in range(2)]
+    rows = [(1, f"{own[0]}\n{passage}", "en", "a"), (2, f"{own[0]}\n{passage}", "en", "b"), (3, f"{own[1]}\n{passage}", "en", "c")]
+    docs = corpus_pipeline.drop_shared_lines(spark, documents(spark, rows), "")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept} == {1: (rows[0][1], len(rows[0][1])), 3: (own[1], len(own[1]))}
