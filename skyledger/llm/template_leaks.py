@@ -1,10 +1,11 @@
 """Benchmark questions in a corpus, also with other numbers and names.
 
-Text becomes a template: numbers, names and units turn into placeholders.
-Runs of eight template words are hashed and joined with those of the
-benchmark.  Where enough of a question is found, the words behind its
-placeholders are compared: the same value in the question must stand for the
-same value in the document throughout.
+Text becomes a template: each number, name and unit turns into one
+placeholder, however many words it has.  Runs of eight template words are
+hashed and joined with those of the benchmark.  Where enough of a question is
+found, the words behind its placeholders are compared: the same value in the
+question must stand for the same value in the document throughout.  Runs of
+plain words are joined too, for copies that lost their capitals or stops.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ DOUBLINGS = 3
 #: Least share of a question's runs that a document must hold.
 MIN_SHARE = 0.4
 
+#: Runs count as one stretch if their places shifted by up to half as many words.
+BAND = 32
+
 #: A run table or a list of found documents up to this size is broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -30,34 +34,54 @@ UNITS = (
     "kcal|v|a|hz|khz|mhz|ghz|b|kb|mb|gb|tb|usd|eur|gbp|dollars|cents|euros|pounds|percent"
 )
 
-_NAME, _NUMBER, _UNIT = "\x01", "\x02", "\x03"
+_NAME, _NUMBER, _UNIT, _OPENING, _JOINT = "\x01", "\x02", "\x03", "\x04", "\x05"
+
+
+def plain_words(text: Column) -> Column:
+    """The text's words in lower case, one space apart."""
+    return F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")))
 
 
 def typed_words(text: Column) -> Column:
-    """The text's words in lower case, one space apart.  A capitalised word
-    inside a sentence starts with a mark for names, a number with one for
-    numbers and a unit after it with one for units."""
-    named = F.regexp_replace(text, r"([\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", f"$1{_NAME}")
-    plain = F.lower(F.regexp_replace(named, r"[^\p{L}\p{N}\x01]+", " "))
-    numbers = F.regexp_replace(F.trim(plain), r"( |^)(?=\p{N})", f"$1{_NUMBER}")
-    return F.regexp_replace(numbers, rf"(\x02\p{{N}}+ )(?=(?:{UNITS})(?: |$))", f"$1{_UNIT}")
+    """The text's words in lower case, one space apart, with a mark before each
+    name, number and unit.
+
+    Neighbouring capitalised words are one name, and a number's digits are one
+    word with what separates them.  A capitalised word that opens a sentence
+    may be a name or not, so it has a mark of its own."""
+    text = F.translate(text, _NAME + _OPENING + _JOINT, "   ")
+    text = F.regexp_replace(
+        text, r"(?<=\p{N})(?:[^\p{L}\p{N}\s]|[ \u00A0\u202F](?=\p{N}{3}(?!\p{N})))(?=\p{N})", _JOINT
+    )
+    text = F.regexp_replace(
+        text, r"[ '’-](?=\p{Lu})(?<=(?<![\p{L}\p{N}])\p{Lu}[\p{L}\p{N}]{0,40}[ '’-])", _JOINT
+    )
+    text = F.regexp_replace(text, r"([\p{Ll}\p{N},;] )(?=\p{Lu})", f"$1{_NAME}")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}\x01\x05])(?=\p{Lu})", _OPENING)
+    plain = F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\x01\x04\x05]+", " ")))
+    numbers = F.regexp_replace(plain, r"( |^)(?=\p{N})", f"$1{_NUMBER}")
+    return F.regexp_replace(numbers, rf"(\x02[\p{{N}}\x05]+ )\x01?(?=(?:{UNITS})(?: |$))", f"$1{_UNIT}")
 
 
 def template(typed: Column) -> Column:
-    """Typed words with only the mark left of each marked word."""
-    return F.regexp_replace(typed, r"([\x01-\x03])[^ ]+", "$1")
+    """Typed words with only the mark left of each marked word; sentence
+    openings count as names."""
+    return F.translate(F.regexp_replace(typed, r"([\x01-\x04])[^ ]+", "$1"), _OPENING, _NAME)
 
 
 def with_runs(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``runs`` in place of ``typed``: hashes of all runs of
-    2 ** DOUBLINGS template words, in order.  Those of two neighbouring runs
-    make the hash of one twice as long."""
-    words = F.split(template(F.col("typed")), " ")
-    rows = rows.withColumn("runs", F.transform(words, lambda w: F.xxhash64(w))).drop("typed")
+    """``rows`` with ``runs`` and ``plain_runs`` in place of ``typed`` and
+    ``plain``: hashes of all runs of 2 ** DOUBLINGS words, in order.  Those of
+    two neighbouring runs make the hash of one twice as long."""
+    rows = rows.withColumns({
+        "runs": F.transform(F.split(template(F.col("typed")), " "), lambda w: F.xxhash64(w)),
+        "plain_runs": F.transform(F.split("plain", " "), lambda w: F.xxhash64(w, F.lit("plain"))),
+    }).drop("typed", "plain")
     for k in range(DOUBLINGS):
-        left = F.greatest(F.size("runs") - 2**k, F.lit(0))
-        pairs = F.zip_with(F.slice("runs", 1, left), F.slice("runs", 1 + 2**k, left), lambda a, b: F.xxhash64(a, b))
-        rows = rows.withColumn("runs", pairs)
+        for name in ("runs", "plain_runs"):
+            left = F.greatest(F.size(name) - 2**k, F.lit(0))
+            pairs = F.zip_with(F.slice(name, 1, left), F.slice(name, 1 + 2**k, left), lambda a, b: F.xxhash64(a, b))
+            rows = rows.withColumn(name, pairs)
     return rows
 
 
@@ -72,48 +96,83 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``.  ``share`` is the part of the item's runs found in one stretch,
     ``slots`` the number of its placeholders there and ``changed`` how many of
-    them hold another value than in the item.  Null texts, and texts and items
-    of fewer words than a run, match nothing.  Repeated rows count once."""
+    them hold another value than in the item; both are 0 where only the plain
+    words match.  Null texts, and texts and items of fewer words than a run,
+    match nothing.  Repeated rows count once."""
     settings.checkpoint_root(docs.sparkSession)
+    text = F.col("text")
     items = benchmark.filter("item_id is not null and text is not null").select(
-        "item_id", typed_words(F.col("text")).alias("typed")
+        "item_id", F.xxhash64("text").alias("version"), typed_words(text).alias("typed"), plain_words(text).alias("plain")
     ).distinct()
-    wanted = with_runs(items).select("item_id", F.size("runs").alias("all_runs"), F.posexplode_outer("runs").alias("item_at", "run"))
-    seen = with_runs(docs.select("doc_id", typed_words(F.col("text")).alias("typed")))
+    own = with_runs(items)
+    wanted = own.select(
+        "item_id", "version", F.lit(False).alias("plain"), F.size("runs").alias("all_runs"),
+        F.posexplode_outer("runs").alias("item_at", "run"),
+    ).union(own.select(
+        "item_id", "version", F.lit(True), F.size("plain_runs"), F.posexplode_outer("plain_runs")
+    ))
+    seen = with_runs(docs.select("doc_id", typed_words(text).alias("typed"), plain_words(text).alias("plain")))
     # The outer form, as Spark would compute the runs again to filter for the other.
-    seen = seen.select("doc_id", F.posexplode_outer("runs").alias("at", "run"))
+    seen = seen.select("doc_id", F.posexplode_outer(F.concat("runs", "plain_runs")).alias("at", "run"))
+    pair = ["doc_id", "item_id", "version", "plain", "all_runs"]
+    shifts = (
+        seen.filter("doc_id is not null")
+        .join(_broadcast_if_small(wanted), "run")
+        .groupBy(*pair, (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.collect_set("item_at").alias("held"))
+    )
+    # Bands overlap by half, so near shifts are together in one of them.
+    bands = F.array(F.floor(F.col("shift") / BAND) * 2, F.floor(F.col("shift") / BAND + 0.5) * 2 + 1)
+    stretches = shifts.withColumn("band", F.explode(bands)).groupBy(*pair, "band").agg(
+        F.sort_array(F.collect_list(F.struct(F.size("held").alias("n"), "shift", "held")), asc=False).alias("parts")
+    )
+    places = lambda part, held: F.transform(held, lambda at: F.struct(at.alias("item_at"), part["shift"].alias("shift")))
+    # Each run of the item counts at the shift that holds most of the item.
+    joined = F.aggregate(
+        "parts",
+        F.array().cast("array<struct<item_at:int,shift:int>>"),
+        lambda known, part: F.concat(known, places(part, F.array_except(part["held"], known["item_at"]))),
+    )
+    single = F.transform("parts", lambda part: places(part, part["held"]))
     found = (
-        seen.join(_broadcast_if_small(wanted), "run")
-        .groupBy("doc_id", "item_id", "all_runs", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.count_distinct("item_at").alias("held"))
-        .filter(F.col("held") >= min_share * F.col("all_runs"))
+        stretches.select(*pair, F.explode(F.concat(F.array(joined), single)).alias("places"))
+        .filter(F.size("places") >= min_share * F.col("all_runs"))
+        .withColumn("share", F.size("places") / F.col("all_runs"))
         .checkpoint()
     )
+    templates = found.filter("not plain")
     # Only the documents found are read again, for the words behind the marks.
-    texts = docs.select("doc_id", "text").join(_broadcast_if_small(found), "doc_id")
-    both = texts.withColumn("theirs", F.split(typed_words(F.col("text")), " ")).join(
-        items.select("item_id", F.split("typed", " ").alias("ours")), "item_id"
+    texts = docs.select("doc_id", "text").join(_broadcast_if_small(templates.select("doc_id").distinct()), "doc_id")
+    both = (
+        texts.select("doc_id", F.split(typed_words(text), " ").alias("theirs"))
+        .join(templates, "doc_id")
+        .join(items.select("item_id", "version", F.split("typed", " ").alias("ours")), ["item_id", "version"])
     )
-    first = F.greatest(F.col("shift"), F.lit(0))
-    ours = F.slice("ours", F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("ours"))
-    pairs = F.arrays_zip(ours.alias("ours"), F.slice("theirs", first + 1, F.size(ours)).alias("theirs"))
-    slots = F.filter(
-        pairs,
-        lambda p: p["ours"].rlike(r"^[\x01-\x03]") & (F.substring(p["ours"], 1, 1) == F.substring(p["theirs"], 1, 1)),
+    words = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(
+        F.sequence(p["item_at"], p["item_at"] + 2**DOUBLINGS - 1),
+        lambda at: F.struct(
+            at.alias("at"), F.get("ours", at).alias("ours"), F.get("theirs", at + p["shift"]).alias("theirs")
+        ),
+    ))))
+    slots = F.filter(words, lambda p: p["ours"].rlike(r"^[\x01-\x04]"))
+    checked = both.select("doc_id", "item_id", "share", slots.alias("slots")).checkpoint()
+    # What opens a sentence is often no name, and may differ each time.
+    named = F.transform(
+        F.filter("slots", lambda p: ~p["ours"].startswith(_OPENING) & ~p["theirs"].startswith(_OPENING)),
+        lambda p: F.struct(p["ours"].alias("ours"), p["theirs"].alias("theirs")),
     )
-    stands_for = F.size(F.array_distinct("slots")) == F.size(F.array_distinct(F.col("slots.ours")))
+    stands_for = F.size(F.array_distinct(named)) == F.size(F.array_distinct(named["ours"]))
+    differs = lambda p: F.substring(p["ours"], 2, 1 << 30) != F.substring(p["theirs"], 2, 1 << 30)
+    count = lambda found: F.size(F.array_distinct(found["at"]))
+    good = checked.filter(stands_for).select(
+        "doc_id", "item_id", "share", count(F.col("slots")).alias("slots"), count(F.filter("slots", differs)).alias("changed")
+    )
+    # Where a template was compared, its values decide.
+    copies = found.filter("plain").join(checked.select("doc_id", "item_id").distinct(), ["doc_id", "item_id"], "left_anti")
     return (
-        both.select("doc_id", "item_id", "held", "all_runs", slots.alias("slots"))
-        .checkpoint()
-        .filter(stands_for)
+        good.union(copies.select("doc_id", "item_id", "share", F.lit(0), F.lit(0)))
         .groupBy("doc_id", "item_id")
-        .agg(
-            F.max(F.struct(
-                (F.col("held") / F.col("all_runs")).alias("share"),
-                F.size("slots").alias("slots"),
-                F.size(F.filter("slots", lambda p: p["ours"] != p["theirs"])).alias("changed"),
-            )).alias("best")
-        )
+        .agg(F.max(F.struct("share", "slots", "changed")).alias("best"))
         .select("doc_id", "item_id", "best.*")
     )
 

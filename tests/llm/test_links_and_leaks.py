@@ -160,6 +160,21 @@ def test_questions_are_found_with_other_values(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 4
 
 
+def test_values_may_have_other_word_counts_and_open_sentences(spark):
+    longer = QUESTION.replace("60", "62.5").replace("3 hours", "2.5 hours").replace("Lyon", "San Remo")
+    names = "Anna buys 12 pens for the school. Peter buys 7 more of them there. Maria takes 5 pens home, so how many are left?"
+    others = names.replace("Anna", "Mary Ann").replace("Peter", "Igor").replace("Maria", "Olga").replace("12", "1,200")
+    copy = "one two three " + names.lower().replace(".", "").replace(",", "")
+    rows = [(1, longer, "en", "a"), (2, f"Some text. {others}", "en", "a"), (3, copy, "en", "a")]
+    rows += [(4, QUESTION.replace("and another", "and then quite soon another"), "en", "a")]
+    items = spark.createDataFrame([(1, QUESTION), (2, names)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in template_leaks.leaked_items(documents(spark, rows), items).collect()}
+    assert set(found) == {(1, 1), (2, 2), (3, 2), (4, 1)}
+    assert found[1, 1].share == found[2, 2].share == found[3, 2].share == 1
+    assert (found[1, 1].changed, found[2, 2].changed) == (3, 4)
+    assert found[4, 1].share > 0.6
+
+
 def test_values_must_stand_for_each_other(spark):
     item = "give 5 apples to Anna and then give 5 pears to Anna before you give 5 plums to all the others there"
     same = item.replace("5", "8")
