@@ -49,15 +49,15 @@ def typed_words(text: Column) -> Column:
     Neighbouring capitalised words are one name, and a number's digits are one
     word with what separates them.  A capitalised word that opens a sentence
     may be a name or not, so it has a mark of its own."""
-    text = F.translate(text, _NAME + _OPENING + _JOINT, "   ")
+    text = F.regexp_replace(text, r"[\x01\x04\x05]", " ")
     text = F.regexp_replace(
-        text, r"(?<=\p{N})(?:[^\p{L}\p{N}\s]|[ \u00A0\u202F](?=\p{N}{3}(?!\p{N})))(?=\p{N})", _JOINT
+        text, r"(\p{N})(?:[^\p{L}\p{N}\s]|[ \u00A0\u202F](?=\p{N}{3}(?!\p{N})))(?=\p{N})", f"$1{_JOINT}"
     )
     text = F.regexp_replace(
         text, r"[ '’-](?=\p{Lu})(?<=(?<![\p{L}\p{N}])\p{Lu}[\p{L}\p{N}]{0,40}[ '’-])", _JOINT
     )
     text = F.regexp_replace(text, r"([\p{Ll}\p{N},;] )(?=\p{Lu})", f"$1{_NAME}")
-    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}\x01\x05])(?=\p{Lu})", _OPENING)
+    text = F.regexp_replace(text, r"(?=\p{Lu})(?<![\p{L}\p{N}\x01\x05])", _OPENING)
     plain = F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\x01\x04\x05]+", " ")))
     numbers = F.regexp_replace(plain, r"( |^)(?=\p{N})", f"$1{_NUMBER}")
     return F.regexp_replace(numbers, rf"(\x02[\p{{N}}\x05]+ )\x01?(?=(?:{UNITS})(?: |$))", f"$1{_UNIT}")
@@ -66,7 +66,8 @@ def typed_words(text: Column) -> Column:
 def template(typed: Column) -> Column:
     """Typed words with only the mark left of each marked word; sentence
     openings count as names."""
-    return F.translate(F.regexp_replace(typed, r"([\x01-\x04])[^ ]+", "$1"), _OPENING, _NAME)
+    named = F.regexp_replace(typed, r"[\x01\x04][^ ]+", _NAME)
+    return F.regexp_replace(named, r"([\x02\x03])[^ ]+", "$1")
 
 
 def with_runs(rows: DataFrame) -> DataFrame:
