@@ -106,8 +106,9 @@ def fragment_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
     Two linked sets of at most n shingles differ in at most
     2n(100 - p) / (100 + p), so of more fragments than that, one is equal.  A
-    set that has enough fragments of some shingles gives only those; any other
-    set gives all, so it meets both kinds.  The number of fragments must be the
+    set gives only its fragments of three, two or one shingles and more, if
+    these are enough, and else all.  The stricter of two sets has an equal
+    fragment among its own, and the other one gives that too.  The number of fragments must be the
     same for both sets: it goes by the class of the larger one, and a set near
     the top of its class also takes part in the next one."""
     size, k = len(shingles), 0
@@ -128,8 +129,9 @@ def fragment_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         )
         salt = mix(np.arange(count, dtype=np.uint64) + np.uint64(c << 32))
         found = mix(sums[cuts[1:]] - sums[cuts[:-1]] + salt)
-        telling = np.diff(cuts) >= LEAST_SHINGLES
-        keys.append(found[telling] if telling.sum() > differing else found)
+        held = np.diff(cuts)
+        least = next((k for k in range(LEAST_SHINGLES, 0, -1) if (held >= k).sum() > differing), 0)
+        keys.append(found[held >= least])
     return np.concatenate(keys)
 
 
