@@ -23,8 +23,8 @@ from skyledger.functions.dates import parse_compact
 from skyledger.functions.documents import (
     ROLLUP_RECORD_TYPE,
     day_records,
+    document_check,
     field_value,
-    observation_count,
     reading_columns,
     rejection_reason,
     text_of,
@@ -50,10 +50,8 @@ def validate(docs: DataFrame) -> DataFrame:
 def with_validity(docs: DataFrame) -> DataFrame:
     """The landings with their rejection reason and record count, bodies
     kept.  Both come from one parse of the body."""
-    return docs.select(
-        "*",
-        rejection_reason(F.col("body")).alias("reason"),
-        observation_count(F.col("body")).alias("n_records"),
+    return docs.withColumn("_check", document_check(F.col("body"))).select(
+        *docs.columns, "_check.reason", "_check.n_records"
     )
 
 
@@ -100,13 +98,13 @@ def current_readings(checked: DataFrame) -> DataFrame:
 
 def _dec(c: str) -> Column:
     # Exact decimal arithmetic so that rounding half away from zero acts on
-    # the true mean.  A number beyond 26 digits before the point is no
-    # reading and counts as missing.
-    return F.col(c).try_cast("decimal(38,12)")
+    # the true mean.  A number of more than 16 digits before the point is no
+    # reading and counts as missing; sums of others have room in 38 digits.
+    return F.col(c).try_cast("decimal(28,12)")
 
 
 def _zero(c: str) -> Column:
-    return F.coalesce(_dec(c), F.lit(0).cast("decimal(38,12)"))
+    return F.coalesce(_dec(c), F.lit(0).cast("decimal(28,12)"))
 
 
 def _round_double(x: Column, places: int) -> Column:

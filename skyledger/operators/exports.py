@@ -124,18 +124,25 @@ def latest_valid_per_path(checked: DataFrame) -> DataFrame:
     )
 
 
+def _unmarked(cell: Column) -> Column:
+    """A value without number marks.  Arrays and objects are JSON text, in
+    which the numbers lose their quotes with the mark."""
+    nested = F.regexp_replace(cell, r'"\\u0001([^"]*)"', "$1")
+    return F.when(cell.startswith("\x01"), F.substring(cell, 2, 2**31 - 1)).when(cell.rlike(r"^[\[{]"), nested).otherwise(cell)
+
+
 def csv_rows_of(current: DataFrame) -> DataFrame:
     """One row per record of the given landings (``path``, ``doc_id``,
     ``body``): the header (first record's keys in text order) and the cells
     aligned to it."""
     header = F.json_object_keys(F.get_json_object(F.col("body"), "$.observations[0]"))
-    # Numbers become strings first, so that their digits stay as written.
-    as_written = F.regexp_replace("body", NEXT_NUMBER, '$1"$2"')
+    # Numbers become marked strings first, so that their digits stay as written.
+    as_written = F.regexp_replace("body", NEXT_NUMBER, r'$1"\\u0001$2"')
     records = F.from_json(as_written, RECORD_MAPS).getField("observations")
     staged = current.select(
         csv_path_of(F.col("path")).alias("csv_path"), "doc_id", header.alias("header"), F.posexplode(records).alias("row_no", "_m")
     )
-    cells_ = F.transform(F.col("header"), lambda k: F.coalesce(F.try_element_at(F.col("_m"), k), F.lit("")))
+    cells_ = F.transform(F.col("header"), lambda k: _unmarked(F.coalesce(F.try_element_at(F.col("_m"), k), F.lit(""))))
     return staged.select(
         "csv_path", F.col("row_no").cast("int").alias("row_no"), "doc_id", "header", cells_.alias("cells")
     )

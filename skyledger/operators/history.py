@@ -19,32 +19,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_compact
-from skyledger.functions.documents import field_value, month_days, observations_variant, parsed_object, text_of
+from skyledger.functions.documents import field_value, month_check, month_days, text_of
 from skyledger.schemas import HISTORY_READING_FIELDS, ROLLUP_COLUMNS
 
 LABELS = [("wx_phrase", "forecast_desc"), ("uv_desc", "uv"), ("wdir_cardinal", "wind_direction_cardinal")]
 
 
 def parseable(docs: DataFrame) -> DataFrame:
-    """Documents whose body is a JSON object with an ``observations``
-    array, with ``reason`` set for the rest."""
-    parsed = parsed_object(F.col("body"))
-    arr = observations_variant(parsed)
-    return docs.withColumn(
-        "reason",
-        F.when(parsed.isNull(), F.lit("malformed_json")).when(
-            arr.isNull(), F.lit("no_observations_array")
-        ),
+    """The documents with the ``reason`` why a body can't be read, NULL when it
+    is a JSON object with an ``observations`` array, and whether it is
+    ``regular`` (see :func:`month_check`)."""
+    return docs.withColumn("_check", month_check(F.col("body"))).select(
+        *docs.columns, "_check.reason", "_check.regular"
     )
 
 
+def _days_of_body() -> Column:
+    return month_days(F.col("body"), F.col("regular"))
+
+
 def days(docs: DataFrame) -> DataFrame:
     """One row per outer element of every parseable document:
     ``day_seq``, its typed ``records`` array (NULL when it is not an
     array) and the day from its first record."""
     ok = parseable(docs).where(F.col("reason").isNull())
     exploded = ok.select(
-        "doc_id", "station_id", "month", "landed_at", F.posexplode(month_days(F.col("body"))).alias("day_seq", "_d")
+        "doc_id", "station_id", "month", "landed_at", F.posexplode(_days_of_body()).alias("day_seq", "_d")
     )
     records = F.col("_d").getField("observations")
     return exploded.select(
@@ -138,7 +138,7 @@ def condition_modes(docs: DataFrame) -> DataFrame:
 
 
 def _dec(c: str) -> Column:
-    return F.col(c).try_cast("decimal(38,12)")
+    return F.col(c).try_cast("decimal(28,12)")
 
 
 def _strict(agg: Column, c: str, skip_nulls: bool = False) -> Column:
@@ -193,7 +193,7 @@ def day_summaries(docs: DataFrame, skip_nulls: bool = False, integers_only: bool
         "path",
         "landed_at",
         "reason",
-        F.posexplode_outer(F.when(F.col("reason").isNull(), month_days(F.col("body")))).alias("day_seq", "_d"),
+        F.posexplode_outer(F.when(F.col("reason").isNull(), _days_of_body())).alias("day_seq", "_d"),
     )
     records = F.col("_d").getField("observations")
     day_rows = staged.select(

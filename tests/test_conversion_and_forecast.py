@@ -49,6 +49,16 @@ def test_document_csv_rows_match_python_parsing(spark):
     assert got == expected
 
 
+def test_nested_values_reach_the_csv_as_written(spark):
+    body = '{"observations":[{"a":[1.50,"2",{"b":-3e2}],"c":7.0,"d":"4","e":{"f":[]}},{"a":null,"c":"[5]"}]}'
+    docs = spark.createDataFrame(
+        [(1, "QAAAA", "20250601", "raw/a.json", dt.datetime(2025, 6, 2), body)],
+        "doc_id long, station_id string, req_date string, path string, landed_at timestamp, body string",
+    )
+    cells = [r.cells for r in ex.document_csv_rows(docs).orderBy("row_no").collect()]
+    assert cells == [['[1.50,"2",{"b":-3e2}]', "7.0", "4", '{"f":[]}'], ["", "[5]", "", ""]]
+
+
 def test_forecast_beats_the_mean_on_a_held_out_month(spark):
     series = series_all(daily_view(daily_files(spark, tables("sf0.01"))))
     last = series.groupBy("station_id").agg(F.max("date").alias("_last"))

@@ -197,3 +197,23 @@ def test_month_documents_must_be_one_object(spark):
     reasons = {r.doc_id: r.reason for r in history.parseable(docs).collect()}
     assert reasons == {1: None, 2: "malformed_json", 3: "malformed_json", 4: "no_observations_array"}
     assert [r.station_id for r in history.historical_rollup(docs).collect()] == ["QAAAA"]
+
+
+def test_huge_numbers_count_as_missing(spark):
+    recs = [rec(0, pressure=9e25, rh=50), rec(1, pressure=9e25, rh=70), rec(2, pressure=30, rh=60)]
+    assert (daily_of(spark, recs).pressure, daily_of(spark, recs).relative_humidity) == (10.0, 60.0)
+    assert (hist_of(spark, recs).relative_humidity, hist_of(spark, [rec(0, gust=9e25), rec(1, gust=4)]).gust) == (60.0, 4.0)
+
+
+def test_a_stray_value_in_a_month_loses_nothing_else(spark):
+    good, other = [rec(0, temp=5), rec(1, temp=8, wx_phrase=4)], [rec(0, temp=9, date="20250602")]
+    regular = {r.date.day: r.temperature for r in history.historical_rollup(month_doc(spark, [good, other])).collect()}
+    assert regular == {1: 7, 2: 9}
+    stray = month_doc(spark, [[7, good[0], "x", good[1], None], None, other, "x"])
+    assert {r.date.day: r.temperature for r in history.historical_rollup(stray).collect()} == regular
+    assert sorted(history.readings(stray).select("day_seq", "obs_seq").collect()) == [(0, 0), (0, 1), (2, 0)]
+
+
+def test_a_wrong_value_leaves_the_rest_of_a_month(spark):
+    rows = history.readings(month_doc(spark, [[rec(0, temp="warm", vis=[1], rh=4)], [rec(0, temp=3, rh={"a": 1})]])).collect()
+    assert [(r.temperature, r.visibility, r.relative_humidity) for r in rows] == [(None, None, 4.0), (3, None, None)]
