@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from skyledger.plans import cycle, dashboard, exports, forecasting, history, ingest, maintenance
+from skyledger.plans import cycle, dashboard, exports, forecasting, history, ingest, maintenance, quality
 
-MODULES = [dashboard, ingest, history, maintenance, exports, forecasting]
+MODULES = [dashboard, ingest, history, maintenance, exports, forecasting, quality]
 EXTRA = {"daily_refresh": cycle.daily_refresh}
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators import backtest
 from skyledger.operators import forecast as fc
 from skyledger.operators.daily_view import daily_view
 from skyledger.settings import fresh_run_dir, resolve_as_of
@@ -56,3 +57,16 @@ def forecast_temperature(spark: SparkSession, tables_dir: str, as_of=None, out_d
     rows = fc.forecast(_series(spark, tables_dir), day)
     back = publish_forecast(spark, rows, out)
     return back.where(F.col("date") == F.lit(day)).select(*[c.split()[0] for c in FORECAST_SCHEMA.split(", ")])
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Replay a year of weekly forecast runs against what was observed.  Each
+    forecast day is kept in ``<out>/scored``, each station's mean error and
+    share of days inside the interval in ``<out>/accuracy``."""
+    out = out_dir or fresh_run_dir(spark, "forecast_backtest")
+    scored = os.path.join(out, "scored")
+    runs = backtest.run_dates(resolve_as_of(spark, as_of))
+    backtest.backtest(_series(spark, tables_dir), runs).write.mode("overwrite").parquet(scored)
+    rows = spark.read.parquet(scored)
+    backtest.accuracy(rows).write.mode("overwrite").parquet(os.path.join(out, "accuracy"))
+    return rows

@@ -14,15 +14,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import audits
+from skyledger.functions.dates import compact_text
+from skyledger.operators import audits, revisions
 from skyledger.operators import day_documents as dd
+from skyledger.schemas import FLOAT_MEASURES, MEASURE_NAMES
 from skyledger.settings import checkpoint_root, fresh_run_dir
 from skyledger.sinks import daily_table
 from skyledger.sinks import tables as sink
 from skyledger.sinks.storage import table_exists
+from skyledger.sources.raw_files import raw_json_files
 from skyledger.sources.tables import day_docs
 
-
 MANIFEST_SCHEMA = "station_id string, date date, doc_id bigint, landed_at timestamp, source string, n_records int, month string"
 
 
@@ -161,3 +163,31 @@ def landing_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each station-day landed: counts by source, valid landings and
     how late the last one arrived."""
     return audits.landing_activity(dd.with_validity(day_docs(spark, tables_dir)))
+
+
+def day_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which measures of a day each new landing changed, and how."""
+    checkpoint_root(spark)
+    # Checked after the aggregation, so that no body is parsed twice.
+    per_doc = dd.document_pass(day_docs(spark, tables_dir)).checkpoint(eager=True)
+    return revisions.day_revisions(per_doc.where(F.col("reason").isNull()))
+
+
+def append_raw_folder(spark: SparkSession, raw_dir: str, table: str, rejects: str) -> DataFrame:
+    """Roll a folder of landed JSON files up and append the days to ``table``.
+
+    ``table`` holds daily rows with their date as text and an ``origin``; what
+    it has stays as it is, and a second run appends the same rows again.
+    Files that are no valid document, or whose path names no station and day,
+    are written to ``rejects`` with path and reason.  Returns the table."""
+    checkpoint_root(spark)
+    per_file = dd.document_pass(raw_json_files(spark, raw_dir)).checkpoint(eager=True)
+    named = F.col("station_id").isNotNull() & F.col("date").isNotNull()
+    reason = F.coalesce("reason", F.when(~named, "unrecognised_path"))
+    sink.write_quarantine(per_file.select("path", reason.alias("reason")).where("reason is not null"), rejects)
+    measures = [F.col(m).cast("float").alias(m) if m in FLOAT_MEASURES else F.col(m) for m in MEASURE_NAMES]
+    rows = per_file.where(F.col("reason").isNull() & named).select(
+        "station_id", compact_text(F.col("date")).alias("date"), *measures, F.lit("appended").alias("origin")
+    )
+    sink.append(rows, table)
+    return spark.read.schema(rows.schema).parquet(table)

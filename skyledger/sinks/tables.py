@@ -38,6 +38,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         .parquet(path)
     )
 
+def append(df: DataFrame, path: str) -> None:
+    """Add the rows to the table and leave all others in place, whether or not
+    it holds them already.  Small results become few files."""
+    df.hint("rebalance").write.mode("append").parquet(path)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
