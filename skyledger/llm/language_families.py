@@ -42,6 +42,10 @@ UNDETERMINED = "und"
 #: trigrams.  Held-out texts reach 0.6 and more, other languages -0.6 and less.
 MIN_FIT = 0.0
 
+#: A short text's fit may be this far off, over the square root of its distinct
+#: trigrams.  It goes only if it does not fit even so.
+FIT_ERROR = 5.5
+
 #: Lower-case letters and the bytes of other characters stay; the rest is space.
 _LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
 
@@ -111,8 +115,9 @@ class LanguageModel:
 
     def fit(self, profiles: np.ndarray, languages: list[str]) -> np.ndarray:
         """How much likelier each text's trigrams are in its language than
-        spread evenly: the mean logarithm, whatever the text's length."""
-        return np.array([row**2 @ self.gains[x] for row, x in zip(profiles, languages)])
+        spread evenly, at best: the mean logarithm, and what it may be off by."""
+        mean = np.array([row**2 @ self.gains[x] for row, x in zip(profiles, languages)])
+        return mean + FIT_ERROR / np.sqrt(np.maximum(np.count_nonzero(profiles, axis=1), 1))
 
 
 def learn_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
@@ -140,8 +145,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, min_fit: fl
 
     ``und`` and 0 where the text is null or has no letter, and everywhere if
     there is no model.  With ``min_fit``, also where the text fits its nearest
-    language less than that, as one in a language unknown to the model does.  Columns of these names are replaced; repeated rows
-    get the same answer."""
+    language less than that, as one in a language unknown to the model does;
+    texts too short to judge are kept.  Columns of these names are replaced;
+    repeated rows get the same answer."""
     send_texts_in_small_batches(docs.sparkSession)
     kept = docs.select(*[c for c in docs.columns if c not in ("lang_pred", "score")])
     schema = StructType(list(kept.schema.fields)).add("lang_pred", "string").add("score", "double")

@@ -33,11 +33,11 @@ BLOCK_SHINGLES = 1_000_000
 BROADCAST_ROWS = 1_000_000
 
 #: Each size class is this much wider than the one before.
-CLASS_RATIO = 1.25
+CLASS_RATIO = 1.5
 
-#: A fragment of fewer shingles says little.  So many more fragments are cut
-#: than a pair can differ in, that these can mostly be left out.
-LEAST_SHINGLES, MORE_FRAGMENTS = 3, 1.25
+#: So many more fragments are cut than a pair can differ in.  Those with few
+#: shingles, which say little, can then mostly be left out.
+MORE_FRAGMENTS = 1.25
 
 #: Fragments in which overlaps are counted.
 COUNTED = 8
@@ -102,36 +102,35 @@ def class_start(k: int) -> int:
 
 
 def fragment_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Hashes of the set's fragments; linked sets have one in common.
-
-    Two linked sets of at most n shingles differ in at most
-    2n(100 - p) / (100 + p), so of more fragments than that, one is equal.  A
-    set gives only its fragments of three, two or one shingles and more, if
-    these are enough, and else all.  The stricter of two sets has an equal
-    fragment among its own, and the other one gives that too.  The number of fragments must be the
-    same for both sets: it goes by the class of the larger one, and a set near
-    the top of its class also takes part in the next one."""
-    size, k = len(shingles), 0
+    """Hashes of some of the set's fragments; linked sets have one in common.
+
+    Linked sets of a and b shingles differ in at most (a + b)(100 - p)/(100 + p),
+    and so in no more fragments.  Fragments have one order for all sets: those
+    with most shingles first.  If each set gives one fragment more than it can
+    differ in, the first that the two share is among those of both.
+
+    The number of fragments must be the same for both sets.  It goes by the
+    class of the larger one, so a set takes part in every class that a larger
+    partner can have."""
+    size, c = len(shingles), 0
     if not size:
         return shingles
-    while class_start(k + 1) <= size:
-        k += 1
+    while class_start(c + 1) <= size:
+        c += 1
     sums = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(1))))
+    largest = 100 * size // percent
     keys = []
-    for c in (k, k + 1):
-        if c > k and 100 * size < percent * class_start(c):
-            break
+    while class_start(c) <= largest:
         most = class_start(c + 1) - 1
-        differing = 2 * most * (100 - percent) // (100 + percent)
-        count = int((differing + 1) * MORE_FRAGMENTS)
+        count = int((2 * most * (100 - percent) // (100 + percent) + 1) * MORE_FRAGMENTS)
         cuts = np.searchsorted(
             (shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32), np.arange(count + 1, dtype=np.uint64)
         )
         salt = mix(np.arange(count, dtype=np.uint64) + np.uint64(c << 32))
         found = mix(sums[cuts[1:]] - sums[cuts[:-1]] + salt)
-        held = np.diff(cuts)
-        least = next((k for k in range(LEAST_SHINGLES, 0, -1) if (held >= k).sum() > differing), 0)
-        keys.append(found[held >= least])
+        differing = (size + min(most, largest)) * (100 - percent) // (100 + percent)
+        keys.append(found[np.lexsort((found, -np.diff(cuts)))[: differing + 1]])
+        c += 1
     return np.concatenate(keys)
 
 
@@ -260,7 +259,8 @@ def _links(docs: DataFrame, profiles: DataFrame, clusters: DataFrame, percent: i
         .select("doc_id", "cluster", own.alias("own"), other)
         .select("doc_id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    texts = docs.select("doc_id", "text").join(_sent_if_small(tiles, members.count()), "doc_id")
+    tiles = tiles.checkpoint()
+    texts = docs.select("doc_id", "text").join(_sent_if_small(tiles, tiles.count()), "doc_id")
 
     def compare(rows: pa.Table) -> pa.Table:
         sets = [s for s in shingle_sets(rows["text"].to_pylist(), words) if len(s)]

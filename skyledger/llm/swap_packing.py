@@ -15,7 +15,7 @@ import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ from skyledger.llm.encoding import default_tokenizer, id_bytes
 CAPACITY = 2048
 SHARD_PIECES = 8_192
 
+#: Gifts that are tried on all other bins at once.
+_TRIED_AT_ONCE = 64
+
 #: Texts whose ids are handed back to Spark at once.
 _AT_ONCE = 500
 
@@ -100,6 +103,21 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def gifts(held: list[int], lengths: np.ndarray) -> tuple[list[tuple[int, ...]], np.ndarray]:
+    """One or two of the pieces ``held``, and their length together.  Choices
+    of the same length do the same, so there is one of each: at most as many
+    as a bin has places, however many pieces it holds."""
+    sizes: dict[int, list[int]] = {}
+    for k in held:
+        sizes.setdefault(int(lengths[k]), []).append(k)
+    # Two pieces of one length are enough to have every pair.
+    few = [k for same in sizes.values() for k in same[:2]]
+    found: dict[int, tuple[int, ...]] = {}
+    for group in chain(((k,) for k in few), combinations(few, 2)):
+        found.setdefault(int(sum(lengths[k] for k in group)), group)
+    return list(found.values()), np.array(list(found))
+
+
 def empty_bins(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> list[list[int]]:
     """Dissolve bins by moves and exchanges with other underfull bins.
 
@@ -126,19 +144,19 @@ def empty_bins(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> lis
         takers = takers[takers != giver]
         items = np.array([k for b in takers.tolist() for k in bins[b]], np.int64)
         while held := bins[giver]:
-            groups = [(k,) for k in held] + list(combinations(held, 2))
-            given = np.array([lengths[list(g)].sum() for g in groups])[:, None]
+            groups, totals = gifts(held, lengths)
             room, best = capacity - fill, (0, None, None)
             for back, into in ((np.zeros(len(takers), np.int64), takers), (lengths[items], owner[items])):
                 if not len(into):
                     continue
-                more = given - back
-                # Half of what the step adds to the sum of squares.
-                gain = more * (fill[into] - fill[giver] + more)
-                gain[(more <= 0) | (more > room[into])] = 0
-                g, i = divmod(int(gain.argmax()), len(into))
-                if gain[g, i] > best[0]:
-                    best = (int(gain[g, i]), g, (into is not takers, i))
+                for low in range(0, len(groups), _TRIED_AT_ONCE):
+                    more = totals[low : low + _TRIED_AT_ONCE, None] - back
+                    # Half of what the step adds to the sum of squares.
+                    gain = more * (fill[into] - fill[giver] + more)
+                    gain[(more <= 0) | (more > room[into])] = 0
+                    g, i = divmod(int(gain.argmax()), len(into))
+                    if gain[g, i] > best[0]:
+                        best = (int(gain[g, i]), low + g, (into is not takers, i))
             if not best[0]:
                 break
             group, (exchange, i) = groups[best[1]], best[2]

@@ -49,9 +49,21 @@ def test_only_texts_in_unknown_languages_go(spark):
         "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
         "Все люди рождаются свободными и равными в своем достоинстве и правах.",
     ]
-    rows = spark.createDataFrame([(-1 - k, t, None, "a", len(t)) for k, t in enumerate(unknown)], docs.schema)
-    kept = corpus_pipeline.keep_known_languages(spark, docs.union(rows), folder).checkpoint()
-    assert kept.filter("doc_id < 0").count() == 0
+    short = [
+        "Hello.",
+        "No problem at all.",
+        "Buy milk",
+        "GPU memory bandwidth matters",
+        "Photosynthesis converts light energy.",
+        "The quick brown fox jumps over the lazy dog.",
+        "Bonjour à tous",
+        "Il fait beau.",
+    ]
+    added = [(-1 - k, t, None, "a", len(t)) for k, t in enumerate([*unknown, *short])]
+    kept = corpus_pipeline.keep_known_languages(
+        spark, docs.union(spark.createDataFrame(added, docs.schema)), folder
+    ).checkpoint()
+    assert {r.text for r in kept.filter("doc_id < 0").collect()} == set(short)
     clean = docs.filter(held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     assert clean.count() > 100 and clean.join(kept, "doc_id", "left_anti").count() == 0
 

@@ -134,3 +134,15 @@ def test_empty_tables_stay_empty(spark):
     assert token_counts.token_counts(none).count() == 0
     assert swap_packing.packed_documents(none).count() == 0
     assert token_matrices.token_matrices(none).count() == 0
+
+
+def test_very_many_tiny_pieces_need_little_memory():
+    import tracemalloc
+
+    lengths = np.array([1] * 600 + [1099] * 1500 + [3, 5] * 40)
+    tracemalloc.start()
+    bins = swap_packing.empty_bins(lengths, swap_packing.best_fit(lengths, 2048), 2048)
+    assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    tracemalloc.stop()
+    assert sorted(k for b in bins for k in b) == list(range(len(lengths)))
+    assert len(bins) == 1500 and max(lengths[b].sum() for b in bins) <= 2048
