@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import settings
+from skyledger.llm.joins import join_spread
 
 #: A line on at least this many sites is boilerplate.
 MIN_SITES = 5
@@ -44,12 +45,11 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     spread = lines.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), F.lit(SKETCH_LOG2))).alias("estimate")
     )
+    spread = spread.filter(F.col("estimate") >= min_sites * (1 - MARGIN) - 1).checkpoint()
     wide = spread.filter(F.col("estimate") > min_sites * (1 + MARGIN)).select("line_hash")
-    near = spread.filter(
-        F.col("estimate").between(min_sites * (1 - MARGIN) - 1, min_sites * (1 + MARGIN))
-    ).select("line_hash")
+    near = spread.filter(F.col("estimate") <= min_sites * (1 + MARGIN)).select("line_hash")
     exact = (
-        lines.join(near, "line_hash", "left_semi")
+        join_spread(lines, near, near.count(), "line_hash", "site")
         .groupBy("line_hash")
         .agg(F.count_distinct("site").alias("sites"))
         .filter(F.col("sites") >= min_sites)
@@ -93,11 +93,14 @@ def drop_boilerplate(
     )
     rules = [boilerplate_lines(held, min_sites)] if lines else []
     rules += [repeated_passages(held.filter("passage"))] if passages else []
-    found = held.join(reduce(DataFrame.union, rules).distinct(), "line_hash")
+    # A line found everywhere is one key, but there are few such lines.
+    repeated = reduce(DataFrame.union, rules).distinct().checkpoint()
+    size = repeated.count()
+    found = join_spread(held, repeated, size, "line_hash", "doc_id")
     place = F.struct("doc_id", "pos")
     first = found.filter(F.col("doc_id").isNotNull()).groupBy("line_hash").agg(F.min(place).alias("first"))
     removed = (
-        found.join(first, "line_hash")
+        join_spread(found, first, size, "line_hash", "doc_id")
         .filter(place != F.col("first"))
         .groupBy("doc_id")
         .agg(F.collect_set("pos").alias("_removed"))

@@ -13,9 +13,10 @@ from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import settings
 from skyledger.llm.samples import bounded_sample
 
 #: Shortest candidate.
@@ -89,10 +90,27 @@ def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
 
-def learn_forest(labelled: DataFrame, dictionary: list[str], per_label: int = FINDINGS_PER_LABEL) -> Model:
+def labelled_by_name(found: DataFrame) -> DataFrame:
+    """Candidates with ``is_secret`` by rule, where nobody has labelled any.
+
+    A long value with letters that is assigned to the name of a secret is one
+    (1), as in ``token = VALUE``, ``api_key=VALUE`` or ``"key": "VALUE"``.  A
+    value without such a word near it is none (0).  The rest stays unlabelled."""
+    around = F.lower(F.concat_ws(" ", "before", "word", "after"))
+    ahead = F.call_function("substring_index", F.concat_ws(" ", "before", "word"), F.col("value"), F.lit(1))
+    name = r"(token|key|secret|password|passwd|pwd)"
+    assigned = F.lower(ahead).rlike(name + r"[\"']?\s*[:=]\s*[\"']?$") | F.lower("value").rlike("^[a-z_-]*" + name + "=.{12,}")
+    sure = assigned & F.col("value").rlike("[A-Za-z]") & (F.length("value") >= 20)
+    return found.withColumn("is_secret", F.when(sure, 1).when(~around.rlike(SECRET_WORDS), 0))
+
+
+def learn_forest(labelled: DataFrame, dictionary: list[str], per_label: int = FINDINGS_PER_LABEL) -> Model | None:
     """Fit on at most about ``per_label`` findings with each ``is_secret`` (0
-    or 1).  ``labelled`` has the columns of :func:`candidates` besides."""
-    rows = bounded_sample(labelled, "is_secret", per_label, key="value")
+    or 1).  ``labelled`` has the columns of :func:`candidates` besides.  None
+    if it lacks one of the labels."""
+    rows = bounded_sample(labelled, "is_secret", per_label, key="value").checkpoint()
+    if rows.select("is_secret").distinct().count() < 2:
+        return None
     rows = _assembled(described(rows, dictionary)).withColumn("is_secret", F.col("is_secret").cast("double"))
     forest = RandomForestClassifier(
         labelCol="is_secret", featuresCol="features", numTrees=TREES, maxDepth=DEPTH, seed=3, subsamplingRate=0.8
@@ -100,19 +118,34 @@ def learn_forest(labelled: DataFrame, dictionary: list[str], per_label: int = FI
     return forest.fit(rows)
 
 
-def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source") -> DataFrame:
+def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
     """Every candidate in ``docs`` with the forest's ``probability`` and
     whether it ``is_secret`` (0.5 or more).
 
+    The forest learns from ``labelled``, or from the candidates themselves,
+    labelled by :func:`labelled_by_name`.  Both are null if one of the labels
+    is missing there.
+
     Values are given as ``value_sha256`` and ``length`` only, so the result
     holds no secret.  ``place`` counts the words before.  Null and empty texts
     have no candidates, a null path counts as an empty one, and repeated rows
-    give repeated findings.  ``labelled`` must hold both labels."""
+    give repeated findings.  An empty table gives no rows."""
+    settings.checkpoint_root(docs.sparkSession)
+    # Texts are searched once; all steps from here on read the candidates.
+    found = candidates(docs, path).checkpoint()
     dictionary = frequent_words(docs)
-    forest = learn_forest(labelled, dictionary)
-    scored = forest.transform(_assembled(described(candidates(docs, path), dictionary)))
-    probability = vector_to_array("probability")[1]
+    forest = learn_forest(labelled_by_name(found) if labelled is None else labelled, dictionary)
+    if forest is None:
+        scored, probability = found, F.lit(None).cast("double")
+    else:
+        scored, probability = forest.transform(_assembled(described(found, dictionary))), vector_to_array("probability")[1]
     return scored.select(
         "doc_id", "place", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
         probability.alias("probability"), (probability >= 0.5).alias("is_secret"),
     )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value in ``documents`` that may be a secret, and how likely it is
+    one.  A document without any has no row."""
+    return scan_secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -103,3 +103,17 @@ def test_forest_keeps_secrets_and_drops_false_alarms(spark):
     assert {r.doc_id for r in found} == set(range(100))
     assert all(r.is_secret == bool(r.doc_id % 2) for r in found)
     assert secret_forest.scan_secrets(documents(spark, []), labelled).count() == 0
+
+
+def test_rules_label_all_forms_of_assignment(spark):
+    value = "aB3dE6gH9jK2mN5pQ8sT1v"  # made up
+    texts = [f"set api_key={value} now", f'{{ "api_key": "{value}" }}', f"token = '{value}'", f"see {value} there", f"key words {value}"]
+    found = secret_forest.candidates(documents(spark, [(k, t, "en", "a") for k, t in enumerate(texts)]))
+    labels = {r.doc_id: r.is_secret for r in secret_forest.labelled_by_name(found).collect()}
+    assert labels == {0: 1, 1: 1, 2: 1, 3: 0, 4: None}
+
+
+def test_forest_without_both_labels(spark):
+    assert secret_forest.scan_secrets(documents(spark, [])).collect() == []
+    (row,) = secret_forest.scan_secrets(documents(spark, [(1, "see word-number-1234567 there", "en", "a")])).collect()
+    assert (row.probability, row.is_secret) == (None, None)
