@@ -98,13 +98,13 @@ def current_readings(checked: DataFrame) -> DataFrame:
 
 def _dec(c: str) -> Column:
     # Exact decimal arithmetic so that rounding half away from zero acts on
-    # the true mean.  A number of more than 16 digits before the point is no
-    # reading and counts as missing; sums of others have room in 38 digits.
-    return F.col(c).try_cast("decimal(28,12)")
+    # the true mean.  A number of more than 22 digits before the point is no
+    # reading and counts as missing; the sum of a day has room in 38 digits.
+    return F.col(c).try_cast("decimal(34,12)")
 
 
 def _zero(c: str) -> Column:
-    return F.coalesce(_dec(c), F.lit(0).cast("decimal(28,12)"))
+    return F.coalesce(_dec(c), F.lit(0).cast("decimal(34,12)"))
 
 
 def _round_double(x: Column, places: int) -> Column:

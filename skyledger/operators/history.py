@@ -138,7 +138,7 @@ def condition_modes(docs: DataFrame) -> DataFrame:
 
 
 def _dec(c: str) -> Column:
-    return F.col(c).try_cast("decimal(28,12)")
+    return F.col(c).try_cast("decimal(34,12)")
 
 
 def _strict(agg: Column, c: str, skip_nulls: bool = False) -> Column:
