@@ -7,26 +7,24 @@ Patterns (applied to the whole cell):
 * decimal number: optional sign, digits with an optional point (or a
   point and digits), optional exponent, surrounding white space allowed.
 
-Float text follows the shortest round-trip form with a point (``-6.0``,
-``1.5``), never with an exponent; it is produced by a vectorised pandas
-UDF because Spark's double-to-text cast switches to exponent notation
-at 10^7.
+Float text is the shortest that reads back as the same number, with a point
+and never with an exponent (``-6.0``, ``1.5``).
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DIGITS = r"^[0-9]+\z"
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DECIMAL_RE = re.compile(DECIMAL)
+
+#: Significant digits that may be needed to tell floats of each type apart.
+#: The least of them writes every number that a shorter text stands for.
+FLOAT_DIGITS = {"double": (15, 16, 17), "float": (6, 7, 8, 9)}
 
 
 def strip_space(c: Column) -> Column:
@@ -51,30 +49,48 @@ def plain_digits(c: Column) -> Column:
     return F.regexp_replace(c, r"^0+(?=[0-9])", "")
 
 
-@F.pandas_udf(T.StringType())
-def float_text(s: pd.Series) -> pd.Series:
-    """Shortest round-trip text of the number in each decimal cell; NULL for
-    cells that are not decimal numbers."""
+def _bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def shortest_text(number: Column, kind: str) -> Column:
+    """Shortest text that reads back as the same ``number`` of type ``kind``
+    (``double`` or ``float``).  NULL and NaN give NULL.
 
-    def one(x):
-        if x is None or not _DECIMAL_RE.match(x):
-            return None
-        return np.format_float_positional(float(x), trim="0")
+    Spark's own cast to text switches to exponents from 10^7 on, and some Java
+    versions write more digits than needed."""
 
-    return s.map(one)
+    def scientific(x: Column) -> Column:
+        *fewer, most = [F.format_string(f"%.{digits - 1}e", x.cast("double")) for digits in FLOAT_DIGITS[kind]]
+        return F.coalesce(*[F.when(text.cast(kind) == x, text) for text in fewer], most)
 
+    def positional(text: Column) -> Column:
+        digits = F.regexp_replace(text, r"^-|\.|0*e.*", "")
+        exponent = F.regexp_extract(text, "e(.*)", 1).cast("int")
+        # Zeros on both sides, as far as the point is away from the digits.
+        padded = F.concat(F.repeat(F.lit("0"), -exponent), F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0"))
+        point = F.greatest(exponent, F.lit(0)) + 1
+        sign = F.when(text.startswith("-"), "-").otherwise("")
+        return F.concat(sign, F.substring(padded, F.lit(1), point), F.lit("."), F.substring(padded, point + 1, F.length(padded)))
 
-@F.pandas_udf(T.StringType())
-def float32_text(s: pd.Series) -> pd.Series:
-    """Shortest decimal text that reads back as the same 32-bit float."""
-    return s.map(lambda x: None if x is None or pd.isna(x) else np.format_float_positional(np.float32(x), trim="0"))
+    plain = number.cast("string")
+    infinite = F.abs(number) == float("inf")
+    # So few digits stand for no other number, so no shorter text exists.
+    short = (F.length(plain) <= FLOAT_DIGITS[kind][0] + 1) & ~plain.contains("E")
+    return (
+        F.when(number.isNull() | F.isnan(number), None)
+        .when(infinite, F.when(number > 0, "inf").otherwise("-inf"))
+        .when(short, plain)
+        .otherwise(_bound(_bound(number, scientific), positional))
+    )
 
 
 def normalize_cell(c: Column) -> Column:
     """Digits-only -> integer text; decimal number -> float text with a
     point; anything else -> trimmed text."""
     t = strip_space(c)
-    return F.when(is_digits(c), plain_digits(c)).when(t.rlike(DECIMAL), float_text(t)).otherwise(t)
+    return F.when(is_digits(c), plain_digits(c)).when(t.rlike(DECIMAL), shortest_text(t.try_cast("double"), "double")).otherwise(t)
 
 
 def strict_int(c: Column) -> tuple[Column, Column]:

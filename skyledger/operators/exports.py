@@ -73,7 +73,7 @@ def export_cells(view: DataFrame) -> DataFrame:
     raw = []
     for m in MEASURE_NAMES:
         c = F.col(m)
-        text = cells.float32_text(c) if m in FLOAT_MEASURES else c.cast("string")
+        text = cells.shortest_text(c, "float") if m in FLOAT_MEASURES else c.cast("string")
         raw.append(F.coalesce(text, F.lit("")).alias(m))
     staged = view.select("station_id", F.col("date").alias("_day"), compact_text(F.col("date")).alias("date"), *raw)
     return staged.select(

@@ -130,11 +130,11 @@ def with_date_parts(view: DataFrame) -> DataFrame:
 def route_files(files: DataFrame, small_bytes: int = 10 * 1024) -> DataFrame:
     """Destination of every row of a file listing with ``file_path``,
     ``file_size`` and the row's ``route_day``: a file with exactly one day goes to
-    that day's partition; a smaller multi-day file is split by day; a
-    larger one goes whole to ``historical``.  Undated rows of split files
+    that day's partition, with its undated rows; a smaller multi-day file is
+    split by day; a larger one goes whole to ``historical``.  Undated rows of split files
     have no day partition and are routed to ``rejected``."""
     per_file = files.groupBy("file_path").agg(
-        F.count_distinct("route_day").alias("_n_days"), F.max("file_size").alias("_size")
+        F.count_distinct("route_day").alias("_n_days"), F.max("file_size").alias("_size"), F.max("route_day").alias("_day")
     )
     joined = files.join(per_file, "file_path")
     route = (
@@ -142,6 +142,6 @@ def route_files(files: DataFrame, small_bytes: int = 10 * 1024) -> DataFrame:
         .when(F.col("_size") < F.lit(small_bytes), F.lit("split"))
         .otherwise(F.lit("historical"))
     )
-    by_day = F.when(F.col("route_day").isNotNull(), F.lit("day")).otherwise(F.lit("rejected"))
-    dest = F.when(route == "historical", F.lit("historical")).otherwise(by_day)
-    return joined.withColumn("route", route).withColumn("destination", dest).drop("_n_days", "_size")
+    day = F.when(route == "single_day", F.col("_day")).otherwise(F.col("route_day"))
+    dest = F.when(route == "historical", "historical").when(day.isNotNull(), "day").otherwise("rejected")
+    return joined.withColumns({"route": route, "destination": dest, "route_day": day}).drop("_n_days", "_size", "_day")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,17 @@ def test_normalize_cell(spark, cell, expected):
     assert col_values(spark, [cell], cells.normalize_cell) == [expected]
 
 
+def test_shortest_text_equals_the_one_of_numpy(spark):
+    values = [0.0, -0.0, 0.1, -0.05, 1013.25, 1e7, 1.5e22, 123456789.25, 1 / 3, 2e23, 1e-7, float("inf"), -float("inf")]
+    values += [k * 1.1 ** (k % 90 - 40) for k in range(-300, 300)]
+    rows = spark.createDataFrame([(v,) for v in values], "d double").select("d", F.col("d").cast("float").alias("f"))
+    text = lambda v: np.format_float_positional(v, trim="0")
+    for r in rows.select("d", "f", cells.shortest_text(F.col("d"), "double"), cells.shortest_text(F.col("f"), "float")).collect():
+        assert r[2:] == (text(r.d), text(np.float32(r.f)))
+    odd = spark.createDataFrame([(None,), (float("nan"),)], "d double")
+    assert [r[0] for r in odd.select(cells.shortest_text(F.col("d"), "double")).collect()] == [None, None]
+
+
 def test_strict_and_lenient_typing(spark):
     # Export lines made up for the test, with bad cells on purpose.
     cols = ["line_no", "station_id", "date"] + ex.CELL_COLUMNS[1:]
