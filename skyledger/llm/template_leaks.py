@@ -6,10 +6,13 @@ hashed and joined with those of the benchmark.  Where enough of a question is
 found, the words behind its placeholders are compared: the same value in the
 question must stand for the same value in the document throughout.  Runs of
 plain words are joined too, for copies that lost their capitals or stops.
+Questions shorter than a run are found word for word, by shorter runs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,10 @@ from skyledger import settings
 #: Template words in a hashed run: 2 ** DOUBLINGS.
 DOUBLINGS = 3
 
+#: The same for items with fewer words than that.  Items that are shorter still
+#: say too little to tell a copy from chance.
+SHORT_DOUBLINGS = 2
+
 #: Least share of a question's runs that a document must hold.
 MIN_SHARE = 0.4
 
@@ -70,15 +77,19 @@ def template(typed: Column) -> Column:
     return F.regexp_replace(named, r"([\x02\x03])[^ ]+", "$1")
 
 
-def with_runs(rows: DataFrame) -> DataFrame:
+def with_runs(rows: DataFrame, short: bool) -> DataFrame:
     """``rows`` with ``runs`` and ``plain_runs`` in place of ``typed`` and
     ``plain``: hashes of all runs of 2 ** DOUBLINGS words, in order.  Those of
-    two neighbouring runs make the hash of one twice as long."""
+    two neighbouring runs make the hash of one twice as long.  ``short_runs``
+    are plain runs of 2 ** SHORT_DOUBLINGS words, and empty unless ``short``."""
     rows = rows.withColumns({
         "runs": F.transform(F.split(template(F.col("typed")), " "), lambda w: F.xxhash64(w)),
         "plain_runs": F.transform(F.split("plain", " "), lambda w: F.xxhash64(w, F.lit("plain"))),
     }).drop("typed", "plain")
+    rows = rows.withColumn("short_runs", F.array().cast("array<bigint>"))
     for k in range(DOUBLINGS):
+        if short and k == SHORT_DOUBLINGS:
+            rows = rows.withColumn("short_runs", F.col("plain_runs"))
         for name in ("runs", "plain_runs"):
             left = F.greatest(F.size(name) - 2**k, F.lit(0))
             pairs = F.zip_with(F.slice(name, 1, left), F.slice(name, 1 + 2**k, left), lambda a, b: F.xxhash64(a, b))
@@ -98,24 +109,29 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     ``text``.  ``share`` is the part of the item's runs found in one stretch,
     ``slots`` the number of its placeholders there and ``changed`` how many of
     them hold another value than in the item; both are 0 where only the plain
-    words match.  Null texts, and texts and items of fewer words than a run,
-    match nothing.  Repeated rows count once."""
+    words match.  An item of four to seven words must be there as a whole, word
+    for word.  Null texts and items of fewer words match nothing.  Repeated rows
+    count once."""
     settings.checkpoint_root(docs.sparkSession)
     text = F.col("text")
     items = benchmark.filter("item_id is not null and text is not null").select(
         "item_id", F.xxhash64("text").alias("version"), typed_words(text).alias("typed"), plain_words(text).alias("plain")
     ).distinct()
-    own = with_runs(items)
-    wanted = own.select(
-        "item_id", "version", F.lit(False).alias("plain"), F.size("runs").alias("all_runs"),
-        F.posexplode_outer("runs").alias("item_at", "run"),
-    ).union(own.select(
-        "item_id", "version", F.lit(True), F.size("plain_runs"), F.posexplode_outer("plain_runs")
-    ))
-    seen = with_runs(docs.select("doc_id", typed_words(text).alias("typed"), plain_words(text).alias("plain")))
+    own = with_runs(items, short=True)
+    kinds = {"runs": own, "plain_runs": own, "short_runs": own.filter(F.size("plain_runs") == 0)}
+    wanted = reduce(DataFrame.union, [
+        rows.select(
+            "item_id", "version", F.lit(kind).alias("kind"), F.size(kind).alias("all_runs"),
+            F.posexplode_outer(kind).alias("item_at", "run"),
+        )
+        for kind, rows in kinds.items()
+    ])
+    any_short = not wanted.filter("kind = 'short_runs' and run is not null").isEmpty()
+    seen = docs.select("doc_id", typed_words(text).alias("typed"), plain_words(text).alias("plain"))
+    seen = with_runs(seen, any_short)
     # The outer form, as Spark would compute the runs again to filter for the other.
-    seen = seen.select("doc_id", F.posexplode_outer(F.concat("runs", "plain_runs")).alias("at", "run"))
-    pair = ["doc_id", "item_id", "version", "plain", "all_runs"]
+    seen = seen.select("doc_id", F.posexplode_outer(F.concat(*kinds)).alias("at", "run"))
+    pair = ["doc_id", "item_id", "version", "kind", "all_runs"]
     shifts = (
         seen.filter("doc_id is not null")
         .join(_broadcast_if_small(wanted), "run")
@@ -135,13 +151,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
         lambda known, part: F.concat(known, places(part, F.array_except(part["held"], known["item_at"]))),
     )
     single = F.transform("parts", lambda part: places(part, part["held"]))
+    is_short = F.col("kind") == "short_runs"
     found = (
-        stretches.select(*pair, F.explode(F.concat(F.array(joined), single)).alias("places"))
-        .filter(F.size("places") >= min_share * F.col("all_runs"))
+        stretches.select(*pair, F.explode(F.when(is_short, single).otherwise(F.concat(F.array(joined), single))).alias("places"))
+        .filter(F.size("places") >= F.when(is_short, 1.0).otherwise(min_share) * F.col("all_runs"))
         .withColumn("share", F.size("places") / F.col("all_runs"))
         .checkpoint()
     )
-    templates = found.filter("not plain")
+    templates = found.filter("kind = 'runs'")
     # Only the documents found are read again, for the words behind the marks.
     texts = docs.select("doc_id", "text").join(_broadcast_if_small(templates.select("doc_id").distinct()), "doc_id")
     both = (
@@ -169,7 +186,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
         "doc_id", "item_id", "share", count(F.col("slots")).alias("slots"), count(F.filter("slots", differs)).alias("changed")
     )
     # Where a template was compared, its values decide.
-    copies = found.filter("plain").join(checked.select("doc_id", "item_id").distinct(), ["doc_id", "item_id"], "left_anti")
+    copies = found.filter("kind != 'runs'").join(checked.select("doc_id", "item_id").distinct(), ["doc_id", "item_id"], "left_anti")
     return (
         good.union(copies.select("doc_id", "item_id", "share", F.lit(0), F.lit(0)))
         .groupBy("doc_id", "item_id")

@@ -184,6 +184,17 @@ def test_values_must_stand_for_each_other(spark):
     assert [r.doc_id for r in template_leaks.leaked_items(docs, items).collect()] == [1]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    rng = random.Random(5)
+    say = lambda count: " ".join(rng.choice("abcd") for _ in range(count))
+    rows = [(k, say(rng.randrange(1, 60)), "en", "a") for k in range(120)]
+    items = [(k, say(3 + k % 5)) for k in range(40)]
+    table = spark.createDataFrame([(k, text.upper() + "?") for k, text in items], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in template_leaks.leaked_items(documents(spark, rows + odd_rows()), table).collect()}
+    expected = {(d, i) for d, text, *_ in rows for i, item in items if len(item.split()) > 3 and f" {item} " in f" {text} "}
+    assert found == expected and len(found) > 100
+
+
 def test_empty_tables_stay_empty(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
