@@ -21,6 +21,7 @@ from skyledger.schemas import FLOAT_MEASURES, MEASURE_NAMES
 from skyledger.settings import checkpoint_root, fresh_run_dir
 from skyledger.sinks import daily_table
 from skyledger.sinks import tables as sink
+from skyledger.sinks.documents import write_documents
 from skyledger.sinks.storage import table_exists
 from skyledger.sources.raw_files import raw_json_files
 from skyledger.sources.tables import day_docs
@@ -107,16 +108,8 @@ def land(spark: SparkSession, kept: DataFrame, out: str) -> DataFrame:
     # executors rather than parsing the bodies again.  A lost block is
     # recomputed from the deterministic choice above.
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    # Each station-day sits in one task after the choice of landing (its
-    # window is partitioned by station and day), so every partition folder
-    # receives one file without another shuffle of the bodies.
-    (
-        kept.select(F.col("req_date").alias("date"), "station_id", "body")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "station_id")
-        .text(raw_path)
-    )
+    bodies = kept.select(F.col("req_date").alias("date"), "station_id", F.col("body").alias("value"))
+    write_documents(bodies, raw_path, ["date", "station_id"])
     manifest = daily_table.with_month(dd.landing_manifest(kept))
     if table_exists(spark, manifest_path):
         touched = manifest.select("month").distinct()
