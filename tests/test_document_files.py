@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from skyledger.plans import ingest
+from skyledger.plans import cycle, ingest
 from skyledger.sinks.documents import write_documents
 from tests.conftest import tables
 
@@ -35,3 +35,12 @@ def test_landing_writes_one_file_for_each_station_day(spark, scratch):
         kept = ingest.land_day_documents(spark, tables(SF), out_dir=out).collect()
     want = {f"date={r.date:%Y%m%d}/station_id={r.station_id}/part-0.txt" for r in kept}
     assert set(files_below(os.path.join(out, "raw"))) == want
+
+
+def test_daily_cycle_lands_one_file_for_each_station_day(spark, scratch):
+    out = os.path.join(scratch, "document_files_cycle")
+    table = cycle.daily_refresh(spark, tables(SF), out_dir=out)
+    want = {
+        f"date={r.date:%Y%m%d}/station_id={r.station_id}/part-0.txt" for r in table.where("origin = 'rollup'").collect()
+    }
+    assert set(files_below(os.path.join(out, "landing", "raw"))) == want
