@@ -139,10 +139,17 @@ def csv_rows_of(current: DataFrame) -> DataFrame:
     # Numbers become marked strings first, so that their digits stay as written.
     as_written = F.regexp_replace("body", NEXT_NUMBER, r'$1"\\u0001$2"')
     records = F.from_json(as_written, RECORD_MAPS).getField("observations")
-    staged = current.select(
-        csv_path_of(F.col("path")).alias("csv_path"), "doc_id", header.alias("header"), F.posexplode(records).alias("row_no", "_m")
+    # Header and records are worked out before the records become rows, once
+    # per document; each cell is looked up once, then unmarked.
+    parsed = current.select(
+        csv_path_of(F.col("path")).alias("csv_path"), "doc_id", header.alias("header"), records.alias("_records")
     )
-    cells_ = F.transform(F.col("header"), lambda k: _unmarked(F.coalesce(F.try_element_at(F.col("_m"), k), F.lit(""))))
+    # The outer form, as the plain one tests the records beforehand, which
+    # would parse each document a second time.
+    staged = parsed.select("csv_path", "doc_id", "header", F.posexplode_outer("_records").alias("row_no", "_m"))
+    staged = staged.where(F.col("row_no").isNotNull())
+    found = F.transform(F.col("header"), lambda k: F.coalesce(F.try_element_at(F.col("_m"), k), F.lit("")))
+    cells_ = F.transform(found, _unmarked)
     return staged.select(
         "csv_path", F.col("row_no").cast("int").alias("row_no"), "doc_id", "header", cells_.alias("cells")
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import exports as ex
@@ -16,6 +16,7 @@ from skyledger.settings import checkpoint_root, fresh_run_dir
 from skyledger.sinks import csv as csv_sink
 from skyledger.sinks import relational
 from skyledger.sinks import tables as sink
+from skyledger.sinks.documents import write_documents
 from skyledger.sources.tables import daily_files, day_docs, extract_rows, snapshots
 from skyledger.sinks.tables import clustered
 
@@ -113,21 +114,16 @@ def json_to_csv_convert(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def write_document_csvs(rows: DataFrame, path: str) -> None:
     """One headered CSV per document; a newer landing replaces its file."""
-    lines = ex.csv_lines(rows).select(
-        F.regexp_extract("csv_path", r"station=([^/]+)/", 1).alias("station"),
-        F.regexp_extract("csv_path", r"([^/]+)$", 1).alias("file"),
-        "line_no",
-        F.col("line").alias("value"),
-    )
-    (
-        lines.transform(clustered("station", "file"))
-        .sortWithinPartitions("station", "file", "line_no")
-        .select("station", "file", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("station", "file")
-        .text(path)
-    )
+    lines = F.sort_array(F.collect_list(F.struct("line_no", "line"))).getField("line")
+    texts = ex.csv_lines(rows).groupBy("csv_path").agg(F.array_join(lines, "\n").alias("value"))
+    write_documents(texts.select(*_station_and_file("csv_path"), "value"), path, ["station", "file"])
+
+
+def _station_and_file(path: str) -> list[Column]:
+    return [
+        F.regexp_extract(path, r"station=([^/]+)/", 1).alias("station"),
+        F.regexp_extract(path, r"([^/]+)$", 1).alias("file"),
+    ]
 
 
 def load_snapshots(spark: SparkSession, snaps: DataFrame, out: str, target=None) -> DataFrame:

@@ -3,10 +3,14 @@ write leaves in place."""
 
 from __future__ import annotations
 
+import csv
 import os
 
+from skyledger.operators import exports
 from skyledger.plans import cycle, ingest
+from skyledger.plans.exports import json_to_csv_convert
 from skyledger.sinks.documents import write_documents
+from skyledger.sources.tables import day_docs
 from tests.conftest import tables
 
 SF = "sf0.001"
@@ -44,3 +48,25 @@ def test_daily_cycle_lands_one_file_for_each_station_day(spark, scratch):
         f"date={r.date:%Y%m%d}/station_id={r.station_id}/part-0.txt" for r in table.where("origin = 'rollup'").collect()
     }
     assert set(files_below(os.path.join(out, "landing", "raw"))) == want
+
+
+def test_conversion_parses_each_document_once(spark):
+    rows = exports.csv_rows_of(day_docs(spark, tables(SF)))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate posexplode")
+    assert below.count("observations[0]") == 1 and below.count("from_json(") == 1
+    assert "observations[0]" not in above and "from_json(" not in above
+
+
+def test_conversion_writes_one_headered_file_for_each_path(spark, scratch):
+    out = os.path.join(scratch, "document_files_csv")
+    rows = json_to_csv_convert(spark, tables(SF), out_dir=out)
+    lengths = {r.csv_path: r["count"] for r in rows.groupBy("csv_path").count().collect()}
+    want = {p.replace("csv/", "", 1).replace("/", "/file=") + "/part-0.txt" for p in lengths}
+    assert set(files_below(os.path.join(out, "csv"))) == want
+    path, length = next(iter(lengths.items()))
+    station, name = path.split("/")[1:]
+    with open(os.path.join(out, "csv", station, f"file={name}", "part-0.txt"), newline="") as file:
+        lines = list(csv.reader(file))
+    first = rows.where(rows.csv_path == path).orderBy("row_no").collect()
+    assert lines == [first[0].header, *[r.cells for r in first]] and len(lines) == length + 1
