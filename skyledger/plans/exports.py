@@ -18,7 +18,6 @@ from skyledger.sinks import relational
 from skyledger.sinks import tables as sink
 from skyledger.sinks.documents import write_documents
 from skyledger.sources.tables import daily_files, day_docs, extract_rows, snapshots
-from skyledger.sinks.tables import clustered
 
 EXPORT_COLUMNS = ["station_id", *ex.CELL_COLUMNS]
 
@@ -129,20 +128,9 @@ def _station_and_file(path: str) -> list[Column]:
 def load_snapshots(spark: SparkSession, snaps: DataFrame, out: str, target=None) -> DataFrame:
     """Archive each delivery as JSON under its ``file_key`` and insert its
     flattened row into the relational target once."""
-    archive = os.path.join(out, "archive")
     deliveries = snaps.dropDuplicates(["file_key"])
-    (
-        deliveries.select(
-            F.regexp_extract("file_key", r"station=([^/]+)/", 1).alias("station"),
-            F.regexp_extract("file_key", r"([^/]+)$", 1).alias("file"),
-            F.to_json(F.struct(*[c for c in snaps.columns])).alias("value"),
-        )
-        .transform(clustered("station", "file"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("station", "file")
-        .text(archive)
-    )
+    documents = deliveries.select(*_station_and_file("file_key"), F.to_json(F.struct(*snaps.columns)).alias("value"))
+    write_documents(documents, os.path.join(out, "archive"), ["station", "file"])
     target = target or relational.ParquetTarget(spark, os.path.join(out, "weather_table"))
     relational.insert_new(target, ex.flatten_snapshots(deliveries), "file_key")
     return target.read()

@@ -8,9 +8,9 @@ import os
 
 from skyledger.operators import exports
 from skyledger.plans import cycle, ingest
-from skyledger.plans.exports import json_to_csv_convert
+from skyledger.plans.exports import json_to_csv_convert, snapshot_load
 from skyledger.sinks.documents import write_documents
-from skyledger.sources.tables import day_docs
+from skyledger.sources.tables import day_docs, snapshots
 from tests.conftest import tables
 
 SF = "sf0.001"
@@ -70,3 +70,12 @@ def test_conversion_writes_one_headered_file_for_each_path(spark, scratch):
         lines = list(csv.reader(file))
     first = rows.where(rows.csv_path == path).orderBy("row_no").collect()
     assert lines == [first[0].header, *[r.cells for r in first]] and len(lines) == length + 1
+
+
+def test_archive_holds_one_file_for_each_delivery(spark, scratch):
+    out = os.path.join(scratch, "document_files_archive")
+    for _ in range(2):
+        snapshot_load(spark, tables(SF), out_dir=out)
+    keys = {r.file_key for r in snapshots(spark, tables(SF)).select("file_key").collect()}
+    want = {k.replace("hourly/", "", 1).replace("/", "/file=") + "/part-0.txt" for k in keys}
+    assert set(files_below(os.path.join(out, "archive"))) == want
