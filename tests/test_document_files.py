@@ -7,7 +7,7 @@ import csv
 import os
 
 from skyledger.operators import exports
-from skyledger.plans import cycle, ingest
+from skyledger.plans import cycle, ingest, streams
 from skyledger.plans.exports import json_to_csv_convert, snapshot_load
 from skyledger.sinks.documents import write_documents
 from skyledger.sources.tables import day_docs, snapshots
@@ -79,3 +79,12 @@ def test_archive_holds_one_file_for_each_delivery(spark, scratch):
     keys = {r.file_key for r in snapshots(spark, tables(SF)).select("file_key").collect()}
     want = {k.replace("hourly/", "", 1).replace("/", "/file=") + "/part-0.txt" for k in keys}
     assert set(files_below(os.path.join(out, "archive"))) == want
+
+
+def test_snapshot_stream_archives_one_file_for_each_delivery(spark, scratch):
+    base = os.path.join(scratch, "document_files_fanout")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    rows = snapshots(spark, tables(SF))
+    rows.repartition(3).write.parquet(landing)
+    streams.stream_snapshot_fanout(spark, landing, out, os.path.join(base, "checkpoint"))
+    assert len(files_below(os.path.join(out, "archive"))) == rows.select("file_key").distinct().count()
