@@ -88,3 +88,12 @@ def test_snapshot_stream_archives_one_file_for_each_delivery(spark, scratch):
     rows.repartition(3).write.parquet(landing)
     streams.stream_snapshot_fanout(spark, landing, out, os.path.join(base, "checkpoint"))
     assert len(files_below(os.path.join(out, "archive"))) == rows.select("file_key").distinct().count()
+
+
+def test_csv_stream_keeps_its_rows_in_few_files(spark, scratch):
+    base = os.path.join(scratch, "document_files_stream")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    day_docs(spark, tables(SF)).repartitionByRange(2, "landed_at").write.parquet(landing)
+    rows = streams.stream_json_to_csv(spark, landing, out, os.path.join(base, "checkpoint"))
+    assert not [d for d in os.listdir(os.path.join(out, "rows")) if os.path.isdir(os.path.join(out, "rows", d))]
+    assert len(files_below(os.path.join(out, "csv"))) == rows.select("csv_path").distinct().count()
