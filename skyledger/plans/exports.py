@@ -125,20 +125,23 @@ def _station_and_file(path: str) -> list[Column]:
     ]
 
 
-def load_snapshots(spark: SparkSession, snaps: DataFrame, out: str, target=None) -> DataFrame:
+def load_snapshots(spark: SparkSession, snaps: DataFrame, out: str, target) -> None:
     """Archive each delivery as JSON under its ``file_key`` and insert its
     flattened row into the relational target once."""
     deliveries = snaps.dropDuplicates(["file_key"])
     documents = deliveries.select(*_station_and_file("file_key"), F.to_json(F.struct(*snaps.columns)).alias("value"))
+    # Thousands of deliveries make less than a megabyte, which adaptive execution
+    # leaves to one task.  The time goes into their files, so all cores write.
+    documents = documents.repartition(spark.sparkContext.defaultParallelism)
     write_documents(documents, os.path.join(out, "archive"), ["station", "file"])
-    target = target or relational.ParquetTarget(spark, os.path.join(out, "weather_table"))
     relational.insert_new(target, ex.flatten_snapshots(deliveries), "file_key")
-    return target.read()
 
 
 def snapshot_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None, target=None) -> DataFrame:
     out = out_dir or fresh_run_dir(spark, "snapshot_load")
-    return load_snapshots(spark, snapshots(spark, tables_dir), out, target)
+    target = target or relational.ParquetTarget(spark, os.path.join(out, "weather_table"))
+    load_snapshots(spark, snapshots(spark, tables_dir), out, target)
+    return target.read()
 
 
 def snapshot_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,12 @@ import os
 
 from skyledger.operators import exports
 from skyledger.plans import cycle, ingest, streams
+from skyledger.plans import exports as plan_exports
 from skyledger.plans.exports import json_to_csv_convert, snapshot_load
+from skyledger.sinks import relational
 from skyledger.sinks.documents import write_documents
 from skyledger.sources.tables import day_docs, snapshots
+from skyledger.streaming import snapshot_stream
 from tests.conftest import tables
 
 SF = "sf0.001"
@@ -90,6 +93,23 @@ def test_snapshot_stream_archives_one_file_for_each_delivery(spark, scratch):
     assert len(files_below(os.path.join(out, "archive"))) == rows.select("file_key").distinct().count()
 
 
+def test_all_cores_archive_the_small_deliveries_of_a_batch(spark, scratch, monkeypatch):
+    parts = []
+
+    def write(df, path, by):
+        parts.append(df.rdd.getNumPartitions())
+        write_documents(df, path, by)
+
+    monkeypatch.setattr(plan_exports, "write_documents", write)
+    out = os.path.join(scratch, "document_files_cores")
+    target = relational.ParquetTarget(spark, os.path.join(out, "table"))
+    snapshot_stream.fan_out_batch(spark, snapshots(spark, tables(SF)), out, 7, target)
+    assert parts == [spark.sparkContext.defaultParallelism]
+    # The batch is recorded, so a replay writes nothing.
+    snapshot_stream.fan_out_batch(spark, snapshots(spark, tables(SF)), out, 7, target)
+    assert len(parts) == 1 and os.listdir(os.path.join(out, "batches")) == ["batch_id=7"]
+
+
 def test_csv_stream_keeps_its_rows_in_few_files(spark, scratch):
     base = os.path.join(scratch, "document_files_stream")
     landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
