@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 DIGITS = r"^[0-9]+\z"
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+#: Float text as :func:`shortest_text` writes it, of 15 digits at most: no two
+#: of these stand for the same double, so none can be shorter.
+FLOAT_TEXT = r"^-?(?=[0-9.]{3,16}\z)(0|[1-9][0-9]*)\.(0|[0-9]*[1-9])\z"
 
 #: Significant digits that may be needed to tell floats of each type apart.
 #: The least of them writes every number that a shorter text stands for.
@@ -89,8 +92,17 @@ def shortest_text(number: Column, kind: str) -> Column:
 def normalize_cell(c: Column) -> Column:
     """Digits-only -> integer text; decimal number -> float text with a
     point; anything else -> trimmed text."""
-    t = strip_space(c)
-    return F.when(is_digits(c), plain_digits(c)).when(t.rlike(DECIMAL), shortest_text(t.try_cast("double"), "double")).otherwise(t)
+
+    def other(t: Column) -> Column:
+        number = _bound(t.try_cast("double"), lambda x: shortest_text(x, "double"))
+        return F.when(t.rlike(DECIMAL), number).otherwise(t)
+
+    # Most cells are done after one look; the rest is dearer.
+    return (
+        F.when((c == "") | c.rlike(FLOAT_TEXT), c)
+        .when(is_digits(c), plain_digits(c))
+        .otherwise(_bound(strip_space(c), other))
+    )
 
 
 def strict_int(c: Column) -> tuple[Column, Column]:

@@ -163,6 +163,38 @@ def day_records(body: Column, record_type: T.StructType = RECORD_TYPE) -> Column
     return F.from_json(body, _with_observations(record_type)).getField("observations")
 
 
+def checked_records(body: Column, record_type: T.StructType) -> Column:
+    """``reason`` and ``n_records`` of a document (see :func:`document_check`)
+    with its typed ``records``, NULL unless it is valid.
+
+    A single parse serves most documents: the text stands in an array before
+    its own hash (see :func:`parsed_object`), and a whole document leaves both
+    in place.  Any other is checked and typed on its own."""
+    mark = F.xxhash64(body)
+    element = _with_observations(record_type).add("__mark__", T.LongType())
+    text = F.concat(F.lit('{"pair":['), body, F.lit(',{"__mark__":'), mark.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(text, T.StructType().add("pair", T.ArrayType(element)), STRICT).getField("pair")
+
+    def whole(pair: Column) -> Column:
+        records = F.get(pair, 0).getField("observations")
+        marked = (F.size(pair) == 2) & (F.get(pair, 1).getField("__mark__") == mark)
+        return F.when(marked & all_there(records) & (F.size(records) > 0), records)
+
+    def outcome(reason: Column, size: Column, records: Column) -> Column:
+        return F.struct(reason.alias("reason"), size.alias("n_records"), records.alias("records"))
+
+    def apart(check: Column) -> Column:
+        reason = check.getField("reason")
+        return outcome(reason, check.getField("n_records"), F.when(reason.isNull(), day_records(body, record_type)))
+
+    return once(
+        once(parsed, whole),
+        lambda records: F.when(
+            records.isNotNull(), outcome(F.lit(None).cast("string"), F.size(records), records)
+        ).otherwise(once(document_check(body), apart)),
+    )
+
+
 def month_check(body: Column) -> Column:
     """``reason`` of a monthly document, NULL when it has an outer array, and
     ``regular``: every element of it holds an array of records."""

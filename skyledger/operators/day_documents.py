@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import parse_compact
 from skyledger.functions.documents import (
     ROLLUP_RECORD_TYPE,
+    checked_records,
     day_records,
     document_check,
     field_value,
@@ -187,16 +188,15 @@ def document_pass(docs: DataFrame, zero_fill: bool = True) -> DataFrame:
     the task that parsed them).  The result has one small row per landing,
     so a job can write its quarantine and pick current landings from it
     without parsing the bodies twice."""
-    checked = with_validity(docs)
-    valid = F.col("reason").isNull()
+    checked = docs.withColumn("_check", checked_records(F.col("body"), ROLLUP_RECORD_TYPE))
     staged = checked.select(
         *META,
         "path",
         "source",
-        "n_records",
-        "reason",
-        F.when(~valid, F.col("body")).alias("body"),
-        F.when(valid, day_records(F.col("body"), ROLLUP_RECORD_TYPE)).alias("_recs"),
+        "_check.n_records",
+        "_check.reason",
+        F.when(F.col("_check.reason").isNotNull(), F.col("body")).alias("body"),
+        F.col("_check.records").alias("_recs"),
     )
     keyed = staged.select(
         "*", parse_compact(F.col("req_date")).alias("date"), *record_labels(F.col("_recs"))

@@ -67,6 +67,11 @@ def lenient_typing(rows: DataFrame) -> DataFrame:
     return rows.select("line_no", "station_id", date.alias("date"), *out)
 
 
+def date_cell(day: Column) -> Column:
+    """The export text of a day."""
+    return cells.normalize_cell(compact_text(day))
+
+
 def export_cells(view: DataFrame) -> DataFrame:
     """The daily view as export text: date ``yyyyMMdd``, floats as their
     shortest 32-bit text, NULL as empty, then every cell normalised."""
@@ -89,6 +94,22 @@ def nonnumeric_quoted_line(cols: list[str]) -> Column:
     return F.concat_ws(",", *parts)
 
 
+def export_lines(view: DataFrame) -> DataFrame:
+    """The daily view as CSV lines (column ``value``) in date order.
+
+    The rows are sorted before their cells are written out: a sort works its
+    input out twice, first to find the borders of its ranges."""
+    rows = export_cells(view.orderBy("date", "station_id"))
+    return rows.select(nonnumeric_quoted_line(["station_id", *CELL_COLUMNS]).alias("value"))
+
+
+def lacking(view: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows of the daily view whose station-day an export (``station_id``,
+    ``date`` as text) does not hold."""
+    days = held.select("station_id", F.col("date").alias("_cell"))
+    return view.withColumn("_cell", date_cell(F.col("date"))).join(days, ["station_id", "_cell"], "left_anti").drop("_cell")
+
+
 # --- landed documents to CSV -------------------------------------------------
 
 RECORD_MAPS = T.StructType([T.StructField("observations", T.ArrayType(T.MapType(T.StringType(), T.StringType())))])

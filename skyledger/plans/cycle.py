@@ -36,18 +36,17 @@ def refresh_export(spark: SparkSession, table: DataFrame, path: str) -> None:
     as_float = table.select(
         *[F.col(c).cast("float").alias(c) if c in FLOAT_MEASURES else F.col(c) for c in ROLLUP_COLUMNS]
     )
-    rows = ex.export_cells(as_float)
     cols = ["station_id", *ex.CELL_COLUMNS]
     mode = "overwrite"
     if csv_sink.exists(spark, path):
         held = csv_sink.read_csv(spark, path, ", ".join(f"{c} string" for c in cols))
         held = held.select("station_id", "date", F.xxhash64(*cols).alias("_held"))
-        same_day = rows.select("station_id", "date", F.xxhash64(*cols).alias("_now")).join(held, ["station_id", "date"])
+        now = ex.export_cells(as_float).select("station_id", "date", F.xxhash64(*cols).alias("_now"))
+        same_day = now.join(held, ["station_id", "date"])
         if same_day.where("_now != _held").isEmpty():
-            rows = rows.join(held, ["station_id", "date"], "left_anti")
+            as_float = ex.lacking(as_float, held)
             mode = "append"
-    lines = rows.orderBy("_day", "station_id").select(ex.nonnumeric_quoted_line(cols).alias("value"))
-    csv_sink.write_lines(lines, path, ",".join(f'"{c}"' for c in cols), mode)
+    csv_sink.write_lines(ex.export_lines(as_float), path, ",".join(f'"{c}"' for c in cols), mode)
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:

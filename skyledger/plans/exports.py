@@ -44,10 +44,6 @@ def typed_extract_export(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(os.path.join(out, "extract"))
 
 
-def _export_rows(spark, tables_dir) -> DataFrame:
-    return ex.export_cells(daily_view(daily_files(spark, tables_dir)))
-
-
 EXPORT_SCHEMA = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
 
 
@@ -57,15 +53,13 @@ def incremental_csv_export(spark: SparkSession, tables_dir: str, out_dir: str |
     Numeric cells are bare, all others quoted."""
     out = out_dir or fresh_run_dir(spark, "incremental_csv_export")
     path = os.path.join(out, "export")
-    rows = _export_rows(spark, tables_dir)
+    rows = daily_view(daily_files(spark, tables_dir))
     mode = "overwrite"
     if csv_sink.exists(spark, path):
-        held = csv_sink.read_csv(spark, path, EXPORT_SCHEMA).select("station_id", "date")
-        rows = rows.join(held, ["station_id", "date"], "left_anti")
+        rows = ex.lacking(rows, csv_sink.read_csv(spark, path, EXPORT_SCHEMA))
         mode = "append"
-    lines = rows.orderBy("_day", "station_id").select(ex.nonnumeric_quoted_line(EXPORT_COLUMNS).alias("value"))
     header = ",".join(f'"{c}"' for c in EXPORT_COLUMNS)
-    csv_sink.write_lines(lines, path, header, mode)
+    csv_sink.write_lines(ex.export_lines(rows), path, header, mode)
     return csv_sink.read_csv(spark, path, EXPORT_SCHEMA)
 
 

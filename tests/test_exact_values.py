@@ -8,6 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from skyledger.functions import documents
 from skyledger.operators import day_documents, exports, forecast, history
 from skyledger.plans import cycle, dashboard
 from skyledger.sinks import csv as csv_sink
@@ -93,6 +94,32 @@ def test_a_revised_day_is_revised_in_the_export(spark, tmp_path):
         assert [float(r.temperature) for r in held] == list(temperatures)
 
 
+def test_the_export_sorts_days_before_it_writes_their_cells(spark, tmp_path, monkeypatch):
+    from skyledger.schemas import ROLLUP_SCHEMA
+
+    written = []
+    monkeypatch.setattr(csv_sink, "write_lines", lambda lines, *rest: written.append(lines))
+    days = [("S", dt.date(2025, 6, k), k - 2, "Fair", 1013.25, *[None] * 14) for k in (3, 1, 2)]
+    cycle.refresh_export(spark, spark.createDataFrame(days, ROLLUP_SCHEMA), str(tmp_path / "export"))
+    above, below = written[0]._jdf.queryExecution().optimizedPlan().toString().split("Sort [")
+    assert "regexp_replace" in above and "regexp_replace" not in below
+    starts = [r.value.split(",")[:5] for r in written[0].collect()]
+    assert starts == [['"S"', f"2025060{k}", t, '"Fair"', "1013.25"] for k, t in ((1, "-1.0"), (2, "0"), (3, "1"))]
+
+
+def test_one_parse_finds_what_the_full_check_finds(spark):
+    # Texts damaged on purpose for the test.
+    good = '{"observations":[{"temp":5},{"temp":"x","wx_phrase":"Fair"}]}'
+    bodies = [good, f"{good} ", f"{good},{good}", good + ',{"__mark__":1}', f"{good}]", good[:-1], "[" + good + "]"]
+    bodies += ['{"observations":[{"temp":5},7]}', '{"observations":[]}', '{"observations":null}', "null", "", None]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    records = documents.checked_records(F.col("body"), documents.ROLLUP_RECORD_TYPE)
+    found = rows.select(documents.document_check(F.col("body")).alias("full"), records.alias("one")).collect()
+    for r in found:
+        assert (r.one.reason, r.one.n_records) == (r.full.reason, r.full.n_records)
+    assert [r.one.records and [x.temp for x in r.one.records] for r in found] == [[5.0, None]] * 2 + [None] * 11
+
+
 def test_forecast_has_every_day_from_the_run_date(spark):
     as_of = dt.date(2025, 6, 30)
     days = [("S", as_of + dt.timedelta(k), 60 + k % 3) for k in range(-40, 3) if k not in (0, 1)]
